@@ -1,5 +1,6 @@
 """Helpers that compare a Spark result with a DuckDB statement over the same tables."""
 
+import decimal
 import math
 import os
 
@@ -30,6 +31,8 @@ def _norm(v, digits):
         return int(v)
     if isinstance(v, (np.floating,)):
         return _norm(float(v), digits)
+    if isinstance(v, decimal.Decimal):
+        return int(v) if v == v.to_integral_value() else round(float(v), digits)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
     return v
@@ -45,11 +48,10 @@ def spark_rows(df, digits=6):
 
 def duck_rows(data_dir, sql, columns, digits=6):
     con = duck(data_dir)
-    res = con.execute(sql).df()
-    res = res[list(columns)]
-    recs = []
-    for r in res.itertuples(index=False):
-        recs.append(tuple(None if (x is pd.NaT or (not isinstance(x, (list, np.ndarray)) and pd.isna(x))) else x for x in r))
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    pos = [names.index(c) for c in columns]
+    recs = [tuple(r[i] for i in pos) for r in cur.fetchall()]
     return rows_of(recs, digits)
 
 
