@@ -8,17 +8,20 @@ within hash buckets and dealt round-robin, so every fold holds n/folds rows
 give or take one. That costs one shuffle by bucket; the per-bucket offsets
 are a table with one row per bucket, a size fixed by the bucket count.
 
-Cross-validation uses MLlib's ``CrossValidator`` with an explicit fold column,
-so every grid point and every model family sees the same folds, and reports
-the unweighted mean of the held-out fold RMSEs.
+Cross-validation runs over an explicit fold column, so every grid point and
+every model family sees the same folds, and reports the unweighted mean of the
+held-out fold RMSEs. Penalised linear fits state their penalty on standardised
+weights, which MLlib scales by the label deviation of the rows it is given, so
+each fold's grid is rescaled by that fold's training-label deviation.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -90,37 +93,91 @@ def pick_best(scores, order_keys) -> int:
     return min(range(len(scores)), key=lambda i: (scores[i], order_keys[i]))
 
 
+def fold_label_std(df: DataFrame, fold_col: str = "fold", label: str = "label") -> tuple:
+    """Population deviation of the label on all rows and on each fold's training rows (all but the fold).
+
+    One aggregate by fold gives each fold's count, mean and sum of squared
+    deviations (folds rows); complements are pooled from those with the
+    parallel variance formula, so no second pass is needed.
+    """
+    y = F.col(label).cast("double")
+    parts = {
+        int(r.f): (int(r.n), float(r.m or 0.0), float(r.m2 or 0.0))
+        for r in df.groupBy(F.col(fold_col).alias("f")).agg(
+            F.count(y).alias("n"), F.avg(y).alias("m"), (F.var_pop(y) * F.count(y)).alias("m2")
+        ).collect()
+    }
+
+    def pooled(items):
+        n, m, m2 = 0, 0.0, 0.0
+        for nb, mb, m2b in items:
+            if nb == 0:
+                continue
+            d = mb - m
+            tot = n + nb
+            m2 = m2 + m2b + d * d * n * nb / tot
+            m = m + d * nb / tot
+            n = tot
+        return (m2 / n) ** 0.5 if n else 0.0
+
+    every = pooled(parts.values())
+    per_fold = {k: pooled(v for j, v in parts.items() if j != k) for k in parts}
+    return every, per_fold
+
+
+def _scaled_params(param_map: dict, sy: float) -> dict:
+    """The map with ``regParam`` divided by ``sy`` (see ``models.solver_reg``); other params kept."""
+    out = {}
+    for p, v in param_map.items():
+        out[p] = float(v) / sy if p.name == "regParam" and sy > 0 else v
+    return out
+
+
 def cross_validate(df: DataFrame, estimator, grid, folds: int, fold_col: str = "fold",
-                   order_keys=None, parallelism: int = 4, label: str = "label") -> CvResult:
+                   order_keys=None, parallelism: int = 4, label: str = "label",
+                   standardised_reg: bool = False) -> CvResult:
     """Cross-validate ``estimator`` over ``grid`` on the folds in ``fold_col``, refit the best on all rows.
 
+    For each fold, every grid point is fitted on the other folds (one
+    ``fitMultiple`` call per fold; folds run ``parallelism`` at a time) and
+    scored by RMSE on the held-out fold; a grid point's score is the
+    unweighted mean over the folds that hold rows. With ``standardised_reg``
+    a grid's ``regParam`` is the penalty on standardised weights and is
+    rescaled by each fold's training label deviation before fitting.
+
     The input is persisted (memory, then disk) for the duration of the search,
     since every fit scans it, and released afterwards.
     """
     data = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cv = CrossValidator(
-            estimator=estimator, estimatorParamMaps=grid, evaluator=rmse_evaluator(label),
-            numFolds=folds, foldCol=fold_col, parallelism=parallelism, collectSubModels=False,
-        )
-        model = cv.fit(data)
-        scores = [float(m) for m in model.avgMetrics]
+        sy_all, sy_fold = fold_label_std(data, fold_col, label)
+        if not standardised_reg:
+            sy_all, sy_fold = 0.0, {k: 0.0 for k in sy_fold}
+        held = [k for k in sorted(sy_fold) if 0 <= k < folds]
+        ev = rmse_evaluator(label)
+
+        def run(k):
+            train = data.where(F.col(fold_col) != k)
+            valid = data.where(F.col(fold_col) == k)
+            maps = [_scaled_params(pm, sy_fold[k]) for pm in grid]
+            out = [None] * len(grid)
+            for i, model in estimator.fitMultiple(train, maps):
+                out[i] = float(ev.evaluate(model.transform(valid)))
+            return out
+
+        with ThreadPool(max(1, min(parallelism, len(held)))) as pool:
+            per_fold = pool.map(run, held)
+        scores = [sum(f[i] for f in per_fold) / len(per_fold) for i in range(len(grid))]
         keys = order_keys if order_keys is not None else list(range(len(grid)))
         best = pick_best(scores, keys)
-        best_model = estimator.copy(grid[best]).fit(data) if best != _cv_best(scores) else model.bestModel
+        best_model = estimator.copy(_scaled_params(grid[best], sy_all)).fit(data)
         return CvResult(grid, scores, best, best_model)
     finally:
         data.unpersist()
 
 
-def _cv_best(scores) -> int:
-    # CrossValidator keeps the first index among equal lowest scores.
-    lowest = min(scores)
-    return scores.index(lowest)
-
-
 def holdout_select(fit_rows: DataFrame, valid_rows: DataFrame, estimator, grid, order_keys=None,
-                   label: str = "label"):
+                   label: str = "label", standardised_reg: bool = False):
     """Fit every grid point on ``fit_rows`` in one ``fitMultiple`` pass and score on ``valid_rows``.
 
     Returns (scores, best index).
@@ -128,8 +185,12 @@ def holdout_select(fit_rows: DataFrame, valid_rows: DataFrame, estimator, grid,
     ev = rmse_evaluator(label)
     data = fit_rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        grid_fit = grid
+        if standardised_reg:
+            sy = float(data.agg(F.stddev_pop(F.col(label).cast("double"))).first()[0] or 0.0)
+            grid_fit = [_scaled_params(pm, sy) for pm in grid]
         scores = [None] * len(grid)
-        for i, model in estimator.fitMultiple(data, grid):
+        for i, model in estimator.fitMultiple(data, grid_fit):
             scores[i] = float(ev.evaluate(model.transform(valid_rows)))
     finally:
         data.unpersist()

@@ -80,7 +80,7 @@ def feature_slot_names(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- linear, GLM and tree fits ----
 
 def fit_linear_weights(enc: presets.Encoded, reg: float = 0.1, l1_ratio: float = 0.0) -> DataFrame:
-    model = models.linear(reg, l1_ratio).fit(enc.rows)
+    model = models.fit_linear(enc.rows, reg, l1_ratio)
     return models.weights_frame(enc.rows.sparkSession, model, enc.slot_names())
 
 
@@ -118,7 +118,7 @@ def glm_gaussian_delay_model(spark: SparkSession, data_dir: str, reg: float = 0.
     if reg < 0:
         raise ValueError("reg must be >= 0")
     enc = _encoded(spark, data_dir, presets.PROTOTYPE)
-    model = models.glm_gaussian(reg).fit(enc.rows)
+    model = models.fit_glm(enc.rows, reg)
     deviance = float(model.summary.deviance)
     w = models.weights_frame(spark, model, enc.slot_names())
     return w.withColumn("deviance", F.lit(deviance))
@@ -291,7 +291,7 @@ def tune_linear(train: DataFrame, folds: int, fold_col: str = "fold") -> tuning.
     est = models.linear()
     grid = _linear_grid(est)
     keys = [(_grid_value(g, "regParam"), _grid_value(g, "elasticNetParam")) for g in grid]
-    return tuning.cross_validate(train, est, grid, folds, fold_col, order_keys=keys)
+    return tuning.cross_validate(train, est, grid, folds, fold_col, order_keys=keys, standardised_reg=True)
 
 
 def _with_folds(enc: presets.Encoded, folds: int, seed: int) -> DataFrame:
@@ -328,7 +328,7 @@ def tune_glm(train: DataFrame, folds: int, fold_col: str = "fold") -> tuning.CvR
     est = models.glm_gaussian()
     grid = tuning.grid_of(est, regParam=GLM_REGS)
     keys = [_grid_value(g, "regParam") for g in grid]
-    return tuning.cross_validate(train, est, grid, folds, fold_col, order_keys=keys)
+    return tuning.cross_validate(train, est, grid, folds, fold_col, order_keys=keys, standardised_reg=True)
 
 
 def _prototype_train(enc: presets.Encoded, seed: int) -> DataFrame:
@@ -359,7 +359,8 @@ def tune_linear_holdout(spark: SparkSession, data_dir: str, ratio: float = 0.75,
         grid = _linear_grid(est)
         keys = [(_grid_value(g, "regParam"), _grid_value(g, "elasticNetParam")) for g in grid]
         scores, best = tuning.holdout_select(
-            parts.where(F.col("part") == "fit"), parts.where(F.col("part") == "validation"), est, grid, keys
+            parts.where(F.col("part") == "fit"), parts.where(F.col("part") == "validation"), est, grid, keys,
+            standardised_reg=True,
         )
     finally:
         parts.unpersist()
@@ -414,7 +415,7 @@ def _cv_linear_fixed(train: DataFrame, folds: int, reg: float = 0.1, l1_ratio: f
                      features: str = "features") -> float:
     est = models.linear(reg, l1_ratio, features=features)
     grid = tuning.grid_of(est, regParam=(float(reg),))
-    return tuning.cross_validate(train, est, grid, folds).cv_rmse[0]
+    return tuning.cross_validate(train, est, grid, folds, standardised_reg=True).cv_rmse[0]
 
 
 def compare_feature_sets(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = 42) -> DataFrame:
@@ -494,7 +495,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str, reg: float = 0.1, se
     enc = presets.encode(presets.Prepared(prepared.spec, parts, prepared.numeric), fit_rows=train_rows,
                          handle_invalid="keep")
     rows = enc.rows
-    model = models.linear(reg, 0.0).fit(rows.where(F.col("part") == "train"))
+    model = models.fit_linear(rows.where(F.col("part") == "train"), reg, 0.0)
     pred = model.transform(rows.where(F.col("part") == "test"))
     return pred.select(*KEY, "label", "prediction", (F.col("label") - F.col("prediction")).alias("residual"))
 
@@ -525,7 +526,7 @@ def holdout_study(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFra
             grid = _linear_grid(est, intercepts=(False, True))
             keys = [(_grid_value(g, "regParam"), _grid_value(g, "fitIntercept"), _grid_value(g, "elasticNetParam"))
                     for g in grid]
-            res = tuning.cross_validate(sel_train, est, grid, 3, order_keys=keys)
+            res = tuning.cross_validate(sel_train, est, grid, 3, order_keys=keys, standardised_reg=True)
             sel_test = selection.vector_slice(test, sorted(slots), output="sel") \
                 .select(*KEY, "label", F.col("sel").alias("features"))
             results.append(("linear", res.best_model.transform(sel_test)))
@@ -625,7 +626,7 @@ def _features_sql(spec: presets.FeatureSpec, tag: str) -> str:
     blocks, joins = [], []
     for i, c in enumerate(spec.categorical):
         blocks.append(
-            f"list_transform(range(n{i}.k), j -> CASE WHEN j = c{i}.idx THEN 1.0 ELSE 0.0 END)"
+            f"list_transform(range(n{i}.k), lambda j: CASE WHEN j = c{i}.idx THEN 1.0 ELSE 0.0 END)"
         )
         joins.append(
             f"JOIN {tag}_c c{i} ON c{i}.field = '{c}' AND c{i}.category = r.{c} "

@@ -100,7 +100,7 @@ def test_chi_square_matches_brute_force(spark, small_dir):
 
 @pytest.mark.parametrize("x,dof,want", [
     (3.841458820694124, 1, 0.05), (18.307038053275146, 10, 0.05), (0.0, 4, 1.0), (5.0, 0, 1.0),
-    (1e-3, 2, float(np.exp(-5e-4))), (200.0, 150, 0.0034788),
+    (1e-3, 2, float(np.exp(-5e-4))), (200.0, 150, 0.0039731860),
 ])
 def test_chi2_upper_tail(x, dof, want):
     assert selection.chi2_upper_tail(x, dof) == pytest.approx(want, rel=1e-4, abs=1e-12)
@@ -179,3 +179,20 @@ def test_tree_leaves_are_consistent(spark, small_dir, final_design):
 
 def test_oracle_connection_has_tables(small_dir):
     assert duck(small_dir).execute("SELECT count(*) FROM landed_files").fetchone()[0] > 0
+
+
+def test_cross_validated_ridge_matches_closed_form(spark, small_dir, final_design):
+    rows, x, y = final_design
+    folds = {(r.delivery_id, r.line_number): r.fold for r in M.cv_fold_assignment(spark, small_dir).collect()}
+    f = np.array([folds[(r.delivery_id, r.line_number)] for r in rows])
+    out = {(r.reg, r.l1_ratio): r for r in M.tune_linear_delay_model(spark, small_dir).collect()}
+    assert len(out) == 12 and sum(r.is_best for r in out.values()) == 1
+    for reg in (0.1, 0.3, 0.6, 1.0):
+        errs = []
+        for k in sorted(set(f)):
+            tr, te = f != k, f == k
+            w, b = _ridge(x[tr], y[tr], reg)
+            errs.append(np.sqrt(((x[te] @ w + b - y[te]) ** 2).mean()))
+        assert out[(reg, 0.0)].cv_rmse == pytest.approx(np.mean(errs), rel=1e-6)
+    best = min(out.values(), key=lambda r: (r.cv_rmse, r.reg, r.l1_ratio))
+    assert best.is_best
