@@ -15,8 +15,6 @@ from tarmac.schema import MISSING_TOKEN
 
 # Accepted integer text: sign, digits, optional dot and digits; one digit at least.
 INTEGER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# The sign and whole-number part of accepted text.
-WHOLE_PART_PATTERN = r"^([+-]?)([0-9]*)"
 
 
 def _col(c):
@@ -26,17 +24,20 @@ def _col(c):
 def integer_text_ok(c) -> Column:
     """True when the text has the accepted integer shape (the range is not checked)."""
     c = _col(c)
-    return F.trim(c).rlike(INTEGER_PATTERN) & (c != F.lit(MISSING_TOKEN))
+    return (c != F.lit(MISSING_TOKEN)) & F.trim(c).rlike(INTEGER_PATTERN)
 
 
 def parse_int(c) -> Column:
-    """Read landed text as an int; null when missing, malformed or out of range."""
+    """Read landed text as an int; null when missing, malformed or out of range.
+
+    Accepted text is cut at its dot; the part before it is the sign and the
+    whole number (empty or a bare sign reads as 0, as in ``.5``). Cutting and
+    a guarded cast cost far less per value than extracting regex groups.
+    """
     c = _col(c)
-    t = F.trim(c)
-    sign = F.regexp_extract(t, WHOLE_PART_PATTERN, 1)
-    digits = F.regexp_extract(t, WHOLE_PART_PATTERN, 2)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    return F.when(integer_text_ok(c), whole.try_cast("int"))
+    whole = F.substring_index(F.trim(c), ".", 1)
+    value = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
+    return F.when(integer_text_ok(c), value)
 
 
 def fraction_truncated(c) -> Column:
