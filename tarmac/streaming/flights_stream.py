@@ -51,9 +51,21 @@ LINE_KEY = L.LINE_KEY
 
 
 def _has_data(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds committed output: a visible file or partition folder.
+
+    Dynamic partition overwrite stages files under a hidden folder and moves
+    them in on commit, and writes no ``_SUCCESS`` marker at the table root, so
+    the test is for visible entries rather than for the marker.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            return True
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
 
 
@@ -189,14 +201,31 @@ def load_new_deliveries(spark: SparkSession, data_dir: str, target: str | None =
 
 # ---- streaming ----
 
+def _stream_path(spark: SparkSession, path: str) -> str:
+    """The path a file stream watches for a table stored either as a folder or as one file.
+
+    A file source watches a folder, or the files matching a glob. A table
+    stored as a single file is watched through a glob that matches exactly its
+    name (its first character as a one-character class), so the other tables
+    beside it are not picked up.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath) or fs.getFileStatus(hpath).isDirectory():
+        return path
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return f"{parent}/[{name[0]}]{name[1:]}"
+
+
 def _line_streams(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     def reader(schema):
         r = spark.readStream.schema(schema)
         if max_files:
             r = r.option("maxFilesPerTrigger", max_files)
         return r
-    cur = reader(CURRENT_SCHEMA).parquet(L.table_path(data_dir, L.FLIGHT_RECORDS))
-    leg = reader(LEGACY_SCHEMA).parquet(L.table_path(data_dir, L.FLIGHT_RECORDS_LEGACY))
+    cur = reader(CURRENT_SCHEMA).parquet(_stream_path(spark, L.table_path(data_dir, L.FLIGHT_RECORDS)))
+    leg = reader(LEGACY_SCHEMA).parquet(_stream_path(spark, L.table_path(data_dir, L.FLIGHT_RECORDS_LEGACY)))
     return typed_current(cur).unionByName(typed_legacy(leg))
 
 
@@ -299,10 +328,13 @@ def run_line_check_stream(spark: SparkSession, data_dir: str, target: str) -> No
              .parquet(f"{target}/{name}"))
         return write
 
-    files = spark.readStream.schema(LANDED_FILES_SCHEMA).parquet(L.table_path(data_dir, L.LANDED_FILES))
-    keys = spark.readStream.schema(CURRENT_SCHEMA).parquet(L.table_path(data_dir, L.FLIGHT_RECORDS)) \
+    files = spark.readStream.schema(LANDED_FILES_SCHEMA).parquet(
+        _stream_path(spark, L.table_path(data_dir, L.LANDED_FILES)))
+    keys = spark.readStream.schema(CURRENT_SCHEMA).parquet(
+        _stream_path(spark, L.table_path(data_dir, L.FLIGHT_RECORDS))) \
         .select(*LINE_KEY).unionByName(
-            spark.readStream.schema(LEGACY_SCHEMA).parquet(L.table_path(data_dir, L.FLIGHT_RECORDS_LEGACY))
+            spark.readStream.schema(LEGACY_SCHEMA).parquet(
+                _stream_path(spark, L.table_path(data_dir, L.FLIGHT_RECORDS_LEGACY)))
             .select(*LINE_KEY))
     for name, stream in (("deliveries", files), ("line_keys", keys)):
         q = (stream.writeStream.foreachBatch(sink(name))
