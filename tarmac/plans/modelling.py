@@ -384,10 +384,7 @@ def compare_models(train: DataFrame, folds: int, families=("linear", "tree", "fo
                     "reg": float(_grid_value(g, "regParam")), "l1_ratio": float(_grid_value(g, "elasticNetParam"))
                 })
             else:
-                est = models.tree(5, seed=seed) if fam == "tree" else models.forest(20, 5, seed=seed)
-                grid = tuning.grid_of(est, maxBins=TREE_BINS)
-                keys = [_grid_value(g, "maxBins") for g in grid]
-                res = tuning.cross_validate(data, est, grid, folds, order_keys=keys)
+                res = tune_tree_family(data, fam, folds, seed)
                 params = tuning.format_params({"max_bins": int(_grid_value(res.grid[res.best_index], "maxBins"))})
             out.append((fam, params, res.cv_rmse[res.best_index]))
     finally:
@@ -395,6 +392,34 @@ def compare_models(train: DataFrame, folds: int, families=("linear", "tree", "fo
     return out
 
 
+def tune_tree_family(train: DataFrame, family: str, folds: int, seed: int = 42) -> tuning.CvResult:
+    """Cross-validate a tree (depth 5) or a 20-tree forest over maxBins 20, 25 and 30 on the shared folds."""
+    est = models.tree(5, seed=seed) if family == "tree" else models.forest(20, 5, seed=seed)
+    grid = tuning.grid_of(est, maxBins=TREE_BINS)
+    keys = [_grid_value(g, "maxBins") for g in grid]
+    return tuning.cross_validate(train, est, grid, folds, order_keys=keys)
+
+
+def _bins_cv_frame(spark, res: tuning.CvResult) -> DataFrame:
+    rows = [
+        (int(_grid_value(g, "maxBins")), s, i == res.best_index)
+        for i, (g, s) in enumerate(zip(res.grid, res.cv_rmse))
+    ]
+    return spark.createDataFrame(rows, "max_bins int, cv_rmse double, is_best boolean")
+
+
+def tune_tree_delay_model(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = 42) -> DataFrame:
+    """Cross-validated RMSE of the depth-5 regression tree per maxBins on the final preset; the best marked."""
+    enc = _encoded(spark, data_dir, presets.FINAL)
+    return _bins_cv_frame(spark, tune_tree_family(_with_folds(enc, folds, seed), "tree", folds, seed))
+
+
+def tune_forest_delay_model(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = 42) -> DataFrame:
+    """Cross-validated RMSE of the 20-tree forest per maxBins on the final preset; the best marked."""
+    enc = _encoded(spark, data_dir, presets.FINAL)
+    return _bins_cv_frame(spark, tune_tree_family(_with_folds(enc, folds, seed), "forest", folds, seed))
+
+
 REPORT_SCHEMA = "model string, params string, cv_rmse double, rank int"
 
 

@@ -196,3 +196,20 @@ def test_cross_validated_ridge_matches_closed_form(spark, small_dir, final_desig
         assert out[(reg, 0.0)].cv_rmse == pytest.approx(np.mean(errs), rel=1e-6)
     best = min(out.values(), key=lambda r: (r.cv_rmse, r.reg, r.l1_ratio))
     assert best.is_best
+
+
+def test_best_weights_are_the_refit_of_the_best_setting(spark, small_dir):
+    cv = M.tune_linear_delay_model(spark, small_dir).where("is_best").first()
+    got = {r.slot: r.weight for r in M.tune_linear_best_weights(spark, small_dir).collect()}
+    want = {r.slot: r.weight for r in M.linear_delay_coefficients(spark, small_dir, cv.reg, cv.l1_ratio).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k] == pytest.approx(want[k], rel=1e-9, abs=1e-9)
+
+
+def test_tree_tuning_marks_the_lowest_error(spark, small_dir):
+    out = M.tune_tree_delay_model(spark, small_dir, folds=3).collect()
+    assert sorted(r.max_bins for r in out) == [20, 25, 30]
+    best = min(out, key=lambda r: (r.cv_rmse, r.max_bins))
+    assert [r.max_bins for r in out if r.is_best] == [best.max_bins]
+    assert all(r.cv_rmse > 0 for r in out)
