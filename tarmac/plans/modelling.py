@@ -420,6 +420,25 @@ def tune_forest_delay_model(spark: SparkSession, data_dir: str, folds: int = 10,
     return _bins_cv_frame(spark, tune_tree_family(_with_folds(enc, folds, seed), "forest", folds, seed))
 
 
+IMPORTANCE_SCHEMA = "slot int, source string, category string, importance double, rank int"
+
+
+def forest_feature_importances(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = 42) -> DataFrame:
+    """Per-slot importances of the tuned 20-tree forest, named by slot and ranked (1 = most important).
+
+    The forest is tuned over maxBins on the shared folds and the best setting
+    refitted on all final-preset rows, as ``tune_forest_delay_model`` does.
+    Importances are the forest's impurity-reduction shares; they sum to 1
+    over the slots unless no split was made. Ties rank by slot number.
+    """
+    enc = _encoded(spark, data_dir, presets.FINAL)
+    res = tune_tree_family(_with_folds(enc, folds, seed), "forest", folds, seed)
+    scores = res.best_model.featureImportances.toArray()
+    named = sorted(enc.slot_names(), key=lambda n: (-float(scores[n[0]]), n[0]))
+    rows = [(s, src, cat, float(scores[s]), r) for r, (s, src, cat) in enumerate(named, start=1)]
+    return spark.createDataFrame(rows, IMPORTANCE_SCHEMA).orderBy("slot")
+
+
 REPORT_SCHEMA = "model string, params string, cv_rmse double, rank int"
 
 

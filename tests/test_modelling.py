@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import selection
 from tarmac.plans import modelling as M
+from tarmac.plans import presets
 from tests.support import assert_same, duck
 
 SQL_CASES = [
@@ -213,3 +214,17 @@ def test_tree_tuning_marks_the_lowest_error(spark, small_dir):
     best = min(out, key=lambda r: (r.cv_rmse, r.max_bins))
     assert [r.max_bins for r in out if r.is_best] == [best.max_bins]
     assert all(r.cv_rmse > 0 for r in out)
+
+
+def test_forest_importances_name_every_slot_and_rank_them(spark, small_dir):
+    out = M.forest_feature_importances(spark, small_dir, folds=3).collect()
+    slots = [
+        (r.slot, r.source, r.category)
+        for r in M.feature_slot_names(spark, small_dir).collect() if r.preset == presets.FINAL.name
+    ]
+    assert sorted((r.slot, r.source, r.category) for r in out) == sorted(slots)
+    assert all(r.importance >= 0 for r in out)
+    assert sum(r.importance for r in out) == pytest.approx(1.0, abs=1e-9)
+    by_rank = sorted(out, key=lambda r: r.rank)
+    assert [r.rank for r in by_rank] == list(range(1, len(out) + 1))
+    assert by_rank == sorted(out, key=lambda r: (-r.importance, r.slot))
