@@ -1,31 +1,42 @@
-"""Shared storage locations for outputs that a job writes when the caller names none.
+"""Shared storage locations for tables that a job writes when the caller names no folder.
 
 Jobs that write a table (reports, incremental loads, stream sinks and their
 checkpoints) take an output folder. When the caller passes none, a fresh
 folder is taken under the session's checkpoint directory, the shared folder
-that every executor can reach (``spark.checkpoint.dir`` or the directory set
-with ``SparkContext.setCheckpointDir``). The library never picks a
-machine-local temporary folder itself.
+that every executor can reach (``SparkContext.setCheckpointDir`` or the
+setting ``spark.checkpoint.dir``). A session without one falls back to its
+warehouse folder, which is shared storage too. The library never picks a
+machine-local temporary folder.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error when none is configured."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "no output folder given and the session has no checkpoint directory; "
-            "set spark.checkpoint.dir or pass a folder"
-        )
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the driver and all executors can write to."""
+    root = (
+        spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return root.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
-    """A new, unused folder path under the checkpoint root, named after ``name``."""
-    return f"{checkpoint_root(spark)}/tarmac-{name}-{uuid.uuid4().hex[:12]}"
+    """A new, unused folder path in the shared folder, named after ``name``."""
+    return f"{shared_root(spark)}/tarmac-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh shared folder and read it back.
+
+    The result has no lineage behind it: a lost executor costs a re-read of the
+    files, not a second run of the work that made them.
+    """
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
