@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.tokens import TextEncoder, default_vocabulary
+from tarmac.llm.tokens import default_vocabulary, shared_encoder
 from tarmac.sources import storage
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, bin long, offset long, used long, part long"
@@ -72,7 +72,7 @@ def pack_documents(
     vocabulary = vocabulary or default_vocabulary()
 
     def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, bins = TextEncoder(vocabulary), TaskContext.get().partitionId(), 0
+        encoder, part, bins = shared_encoder(vocabulary), TaskContext.get().partitionId(), 0
 
         def packed(rows: list) -> pd.DataFrame:
             nonlocal bins

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm import rangecoder
-from tarmac.llm.tokens import TextEncoder, default_vocabulary
+from tarmac.llm.tokens import default_vocabulary, shared_encoder
 from tarmac.sources import storage
 
 END_ID = 0  # follows every document
@@ -55,7 +55,7 @@ def write_token_table(
         )
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = TextEncoder(vocabulary), END_ID.to_bytes(4, "little")
+        encoder, end = shared_encoder(vocabulary), END_ID.to_bytes(4, "little")
         part, before, size = TaskContext.get().partitionId(), 0, 0
         doc_ids: list = []
         parts: list[bytes] = []

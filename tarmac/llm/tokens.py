@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 
 #: White space as the vocabulary's own splitter sees it.
 _SPACE = "\t-\r \x85\xa0  -     　"
@@ -31,7 +32,7 @@ class TextEncoder:
     Later ones are encoded wherever they occur, which bounds the memory.
     """
 
-    def __init__(self, vocabulary: str, keep: int = 500_000):
+    def __init__(self, vocabulary: str, keep: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -42,12 +43,18 @@ class TextEncoder:
 
     def __call__(self, text: str | None) -> bytes:
         parts = _PARTS.findall(text or "")
-        new = list(set(parts).difference(self.known))
-        if not new:
-            return b"".join(map(self.known.__getitem__, parts))
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        found = {part: array("I", e.ids).tobytes() for part, e in zip(new, encoded)}
-        if len(self.known) + len(new) <= self.keep:
-            self.known.update(found)
-        known = self.known
-        return b"".join([found[p] if p in found else known[p] for p in parts])
+        ids = list(map(self.known.get, parts))
+        if None in ids:
+            new = list({p for p, found in zip(parts, ids) if found is None})
+            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            found = {part: array("I", e.ids).tobytes() for part, e in zip(new, encoded)}
+            if len(self.known) + len(new) <= self.keep:
+                self.known.update(found)
+            ids = [i or found[p] for p, i in zip(parts, ids)]
+        return b"".join(ids)
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(vocabulary: str) -> TextEncoder:
+    """One encoder for all tasks of a worker process, so that each finds the words of those before it."""
+    return TextEncoder(vocabulary)
