@@ -5,6 +5,11 @@ similarity bound in how many shingles two of its sets can differ. The domain of
 shingles is cut into more partitions than that, so two similar sets agree fully
 in at least one of them, and what a set holds in a partition is a signature of
 it. Documents that share a signature are compared exactly.
+
+Most documents resemble no other, and their signatures would be most of the
+work. So each set first shows its lowest hashes: two sets of Jaccard similarity
+0.8 have four of the lowest 32 in common but for one pair in 10**15. Only sets
+that share so many with others get signatures.
 """
 
 from __future__ import annotations
@@ -24,6 +29,7 @@ from tarmac.llm.links import components
 from tarmac.sources import storage
 
 _U = np.uint64
+_LOWEST, _LEAST_SHARED = 32, 4
 _TILE = 512  # documents that meet in one comparison, from either side
 
 
@@ -137,8 +143,10 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     words is one shingle; one without any, or a null, has no links. Rows that
     share a doc_id count as linked, and rows without one get no component. Other
     columns are ignored. Returns per row doc_id, n_shingles, component_id (the
-    smallest doc_id that links lead to) and n_links.
+    smallest doc_id that links lead to) and n_links. ``percent`` must be 80 or more.
     """
+    if percent < 80:
+        raise ValueError("the Jaccard join is made for similarities of 80 percent or more")
 
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -150,20 +158,28 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                     "n_shingles": [len(s) for s in sets],
                     "set1": np.array([a for a, _ in sums], _U).view(np.int64),
                     "set2": np.array([b for _, b in sums], _U).view(np.int64),
-                    "signatures": [signatures(s, percent).view(np.int64) for s in sets],
+                    "lowest": [s[:_LOWEST].view(np.int64) for s in sets],
                 }
             )
 
-    def with_set(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def with_signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(shingles=[shingle_set(t, words).tobytes() for t in batch.text]).drop(columns="text")
+            sets = [shingle_set(t, words) for t in batch.text]
+            yield pd.DataFrame(
+                {
+                    "id": batch.id,
+                    "copies": batch.copies,
+                    "shingles": [s.tobytes() for s in sets],
+                    "signatures": [signatures(s, percent).view(np.int64) for s in sets],
+                }
+            )
 
     def compared(group: pd.DataFrame) -> pd.DataFrame:
         return pd.concat([_links(tile, percent) for _, tile in group.groupby(["leader", "i", "j"])])
 
     texts = docs.select("doc_id", "text")
     sets = storage.written(
-        texts.mapInPandas(signed, "doc_id long, n_shingles long, set1 long, set2 long, signatures array<long>"),
+        texts.mapInPandas(signed, "doc_id long, n_shingles long, set1 long, set2 long, lowest array<long>"),
         "shingle-sets",
     )
     # equal sets are one class from here on, named by its smallest doc_id
@@ -173,11 +189,21 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .agg(
             F.min("doc_id").alias("id"),
             F.count("*").alias("copies"),
-            F.min_by("signatures", "doc_id").alias("signatures"),
+            F.first("lowest").alias("lowest"),
         ),
         "set-classes",
     )
-    signed_ids = classes.select("id", F.explode("signatures").alias("signature"))
+    lowest = classes.select("id", F.explode("lowest").alias("hash"))
+    common = lowest.groupBy("hash").count().where("count > 1").select("hash")
+    enough = F.col("count") >= _LEAST_SHARED  # smaller sets can't be similar without being equal
+    suspects = lowest.join(storage.written(common, "common-hashes"), "hash").groupBy("id").count().where(enough)
+    copies = classes.groupBy("id").agg(F.sum("copies").alias("copies"))
+    suspects = storage.written(suspects.select("id").join(copies, "id"), "suspects")
+    held = texts.join(suspects, texts.doc_id == suspects.id).select("id", "text", "copies")
+    held = storage.written(
+        held.mapInPandas(with_signatures, "id long, copies long, shingles binary, signatures array<long>"), "signatures"
+    )
+    signed_ids = held.select("id", F.explode("signatures").alias("signature"))
     shared = signed_ids.groupBy("signature").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
     shared = storage.written(shared.where("leader < last").drop("last"), "shared-signatures")
     met = storage.written(signed_ids.join(shared, "signature").select("id", "leader").distinct(), "meetings")
@@ -186,15 +212,10 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     tiles = storage.written(
         met.groupBy("leader").agg(F.expr(f"int(ceil(count(*) / {_TILE}))").alias("tiles")), "leader-tiles"
     )
-    followers = (
-        met.groupBy("id")
-        .agg(F.collect_set("leader").alias("leaders"))
-        .join(classes.groupBy("id").agg(F.sum("copies").alias("copies")), "id")
-    )
-    held = texts.join(followers, texts.doc_id == followers.id).select("id", "text", "leaders", "copies")
-    held = held.mapInPandas(with_set, "id long, leaders array<long>, copies long, shingles binary")
+    leaders = met.groupBy("id").agg(F.collect_set("leader").alias("leaders"))
+    followers = held.drop("signatures").join(leaders, "id")
     placed = (
-        held.withColumn("leader", F.explode("leaders"))
+        followers.withColumn("leader", F.explode("leaders"))
         .join(tiles, "leader")
         .withColumn("side", F.expr("int(pmod(xxhash64(id), tiles))"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
