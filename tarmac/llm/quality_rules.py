@@ -19,10 +19,10 @@ _SPACES = r"[\x20\x09-\x0D]+"
 
 #: Shares of a text, from 0 to 1, that are high in junk. ``m`` holds the measures of :func:`text_measures`.
 RULES = {
-    "symbols": F.expr("m.n_symbols / nullif(m.word_chars, 0)"),
-    "capitals": F.expr("m.n_capitals / nullif(m.word_chars, 0)"),
-    "repeated_words": F.expr("m.n_repeat_words / nullif(m.n_words, 0)"),
-    "repeated_lines": F.expr("m.n_dup_lines / nullif(m.n_lines, 0)"),
+    "symbols": "m.n_symbols / nullif(m.word_chars, 0)",
+    "capitals": "m.n_capitals / nullif(m.word_chars, 0)",
+    "repeated_words": "m.n_repeat_words / nullif(m.n_words, 0)",
+    "repeated_lines": "m.n_dup_lines / nullif(m.n_lines, 0)",
 }
 
 
@@ -128,7 +128,7 @@ def safe_cutoffs(
     loosest. A rule is left out where no cutoff passes or none rejects junk, as
     in strata with few labels. Returns stratum and cutoffs (map of rule to cutoff).
     """
-    shares = F.array(*(F.struct(F.lit(r).alias("rule"), F.coalesce(s, F.lit(0.0)).alias("share")) for r, s in RULES.items()))
+    shares = F.array(*(F.struct(F.lit(r).alias("rule"), F.coalesce(F.expr(s), F.lit(0.0)).alias("share")) for r, s in RULES.items()))
     step = F.least(F.floor(F.col("r.share") * steps), F.lit(steps)).cast("int")
     found = (
         labelled.where("quality in (0, 1)")
@@ -179,7 +179,7 @@ def _judged(measured: DataFrame, labels: DataFrame, risk_options: dict) -> DataF
     )
     cutoffs = storage.written(safe_cutoffs(labelled, **risk_options), "cutoffs")
     failed = F.array_compact(
-        F.array(*(F.when(share >= F.try_element_at("cutoffs", F.lit(rule)), F.lit(rule)) for rule, share in RULES.items()))
+        F.array(*(F.when(F.expr(share) >= F.try_element_at("cutoffs", F.lit(rule)), F.lit(rule)) for rule, share in RULES.items()))
     )
     base_failed = F.expr("m.n_words < 50 or 100 * m.n_repeat_words > 50 * m.n_words")
     return (
