@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tarmac.schema import MISSING_TOKEN
 
 # Accepted integer text: sign, digits, optional dot and digits; one digit at least.
-INTEGER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c):

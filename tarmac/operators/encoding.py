@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+_MARK = "="
+
+
 def text_column(field: str) -> str:
     return f"{field}__text"
 
@@ -63,8 +66,11 @@ def onehot_stages(fields, handle_invalid: str = "error"):
 
 
 def with_category_text(df: DataFrame, fields) -> DataFrame:
-    """Add the text form of each categorical field, the form that is encoded."""
-    return df.withColumns({text_column(f): F.col(f).cast("string") for f in fields})
+    """Add the text form of each categorical field, the form that is encoded.
+
+    A mark before the text lets the encoder take an empty one, which it refuses otherwise.
+    """
+    return df.withColumns({text_column(f): F.concat(F.lit(_MARK), F.col(f).cast("string")) for f in fields})
 
 
 def feature_pipeline(numeric, categorical, output: str = "features", handle_invalid: str = "error") -> Pipeline:
@@ -87,7 +93,7 @@ def category_labels(pipeline_model, categorical) -> dict:
     keep_slot = indexer.getHandleInvalid() == "keep"
     out = {}
     for f, lab in zip(categorical, labels):
-        out[f] = list(lab) + ([None] if keep_slot else [])
+        out[f] = [text.removeprefix(_MARK) for text in lab] + ([None] if keep_slot else [])
     return out
 
 

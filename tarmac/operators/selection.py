@@ -44,6 +44,8 @@ def chi2_upper_tail(x: float, dof: float) -> float:
             total += term
             if abs(term) < abs(total) * 1e-15:
                 break
+        else:
+            raise ArithmeticError(f"the chi-square tail of {x} with {dof} degrees did not converge")
         return max(0.0, 1.0 - total * math.exp(log_front))
     tiny = 1e-300
     b = z + 1.0 - a
@@ -62,6 +64,8 @@ def chi2_upper_tail(x: float, dof: float) -> float:
         h *= delta
         if abs(delta - 1.0) < 1e-15:
             break
+    else:
+        raise ArithmeticError(f"the chi-square tail of {x} with {dof} degrees did not converge")
     return min(1.0, math.exp(log_front) * h)
 
 

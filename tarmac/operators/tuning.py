@@ -146,9 +146,11 @@ def cross_validate(df: DataFrame, estimator, grid, folds: int, fold_col: str = "
     rescaled by each fold's training label deviation before fitting.
 
     The input is persisted (memory, then disk) for the duration of the search,
-    since every fit scans it, and released afterwards.
+    since every fit scans it, and released afterwards, unless the caller had
+    persisted it already.
     """
-    data = df.persist(StorageLevel.MEMORY_AND_DISK)
+    owned = not df.is_cached
+    data = df.persist(StorageLevel.MEMORY_AND_DISK) if owned else df
     try:
         sy_all, sy_fold = fold_label_std(data, fold_col, label)
         if not standardised_reg:
@@ -173,7 +175,8 @@ def cross_validate(df: DataFrame, estimator, grid, folds: int, fold_col: str = "
         best_model = estimator.copy(_scaled_params(grid[best], sy_all)).fit(data)
         return CvResult(grid, scores, best, best_model)
     finally:
-        data.unpersist()
+        if owned:
+            data.unpersist()
 
 
 def holdout_select(fit_rows: DataFrame, valid_rows: DataFrame, estimator, grid, order_keys=None,

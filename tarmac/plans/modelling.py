@@ -141,7 +141,7 @@ def _clock_points(enc: presets.Encoded) -> DataFrame:
 
 
 def cluster_departure_times(points: DataFrame, k: int, seed: int = 42) -> DataFrame:
-    model = models.kmeans(k, seed).fit(points)
+    model = models.fit_to_fixed_point(models.kmeans(k, seed), points)
     return model.transform(points)
 
 
@@ -348,8 +348,13 @@ def tune_glm_delay_model(spark: SparkSession, data_dir: str, folds: int = 2, see
     return spark.createDataFrame(rows, "reg double, cv_rmse double, is_best boolean")
 
 
-def tune_linear_holdout(spark: SparkSession, data_dir: str, ratio: float = 0.75, seed: int = 42) -> DataFrame:
-    """Validation RMSE of each linear grid point fitted on a repeatable ``ratio`` share of the rows."""
+def tune_linear_holdout(spark: SparkSession, data_dir: str, ratio: float = 0.75, seed: int = 42,
+                        model_dir: str | None = None) -> DataFrame:
+    """Validation RMSE of each linear grid point fitted on a repeatable ``ratio`` share of the rows.
+
+    The best setting is fitted again on all rows and saved in ``model_dir``, by
+    default a fresh shared folder.
+    """
     enc = _encoded(spark, data_dir, presets.FINAL)
     parts = tuning.split_parts(enc.rows.select(*KEY, "features", "label"), KEY, (ratio, 1 - ratio), seed,
                                names=("fit", "validation"))
@@ -362,6 +367,8 @@ def tune_linear_holdout(spark: SparkSession, data_dir: str, ratio: float = 0.75,
             parts.where(F.col("part") == "fit"), parts.where(F.col("part") == "validation"), est, grid, keys,
             standardised_reg=True,
         )
+        final = models.fit_linear(parts, *keys[best])
+        final.write().overwrite().save(model_dir or storage.fresh_folder(spark, "linear-model"))
     finally:
         parts.unpersist()
     rows = [
@@ -574,6 +581,9 @@ def holdout_study(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFra
             sel_test = selection.vector_slice(test, sorted(slots), output="sel") \
                 .select(*KEY, "label", F.col("sel").alias("features"))
             results.append(("linear", res.best_model.transform(sel_test)))
+        else:  # no slot passes: the model is its intercept
+            mean = float(train.agg(F.avg("label")).first()[0] or 0.0)
+            results.append(("linear", test.withColumn("prediction", F.lit(mean))))
         # GLM on all slots, tuned as the GLM search
         glm_train = tuning.assign_folds(train, KEY, 2, seed)
         glm = tune_glm(glm_train, 2)

@@ -9,9 +9,10 @@ row per delivered file. Picking each file's latest delivery is an aggregate
 over ``landed_files`` (map-side combined, so a file delivered many times is no
 hot group); the result has one row per file and is joined back with a left
 semi join, which adaptive execution turns into a broadcast when its measured
-size is under the broadcast threshold and a shuffle join otherwise. Repeated
-lines are removed by hashing on ``(delivery_id, line_number)``, which spreads
-even a delivery that holds a third of all lines over every task.
+size is under the broadcast threshold and a shuffle join otherwise. Lines are
+then dealt out anew by ``(delivery_id, line_number)`` to remove repeated ones, so
+a delivery that holds a third of all lines spreads over every task, and adaptive
+execution may split it in the join.
 """
 
 from __future__ import annotations
@@ -122,7 +123,7 @@ def deliveries_with_order(landed_files: DataFrame) -> DataFrame:
 def keep_latest_lines(lines: DataFrame, landed_files: DataFrame) -> DataFrame:
     """Lines of each file's latest delivery, a repeated line (same delivery and line number) once."""
     kept = lines.join(latest_delivery_ids(landed_files), "delivery_id", "left_semi")
-    return kept.dropDuplicates(LINE_KEY)
+    return kept.repartition(*LINE_KEY).dropDuplicates(LINE_KEY)
 
 
 def ingest_flights(current: DataFrame, legacy: DataFrame, landed_files: DataFrame) -> DataFrame:

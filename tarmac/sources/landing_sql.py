@@ -8,7 +8,7 @@ delivery per file, repeated lines once, integer text read by the same pattern.
 
 from tarmac.schema import FIELDS, INT_FIELDS, LEGACY_INT_FIELDS
 
-_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def parse_int_sql(col: str) -> str:

@@ -1,6 +1,8 @@
 import pytest
 
+from tarmac.functions.parsing import parse_int
 from tarmac.plans import deliveries as D
+from tarmac.sources import landing
 from tests.support import assert_same
 
 CASES = [
@@ -31,3 +33,20 @@ def test_write_typed_flights_round_trip(spark, small_dir, tmp_path):
     back = spark.read.parquet(paths["flights"])
     assert back.count() == D.ingest_yearly_files(spark, small_dir).count()
     assert spark.read.parquet(paths["quarantine"]).count() == D.quarantine_unparseable_values(spark, small_dir).count()
+
+
+def test_integer_text_ends_with_its_digits(spark):
+    values = {"12": 12, "12\n": None, " 7 ": 7, "+5": 5, ".5": 0, "1e2": None, "NA": None}
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    assert {r.v: r.n for r in df.select("v", parse_int("v").alias("n")).collect()} == values
+
+
+def test_repeated_lines_are_removed_on_the_line_key(spark, small_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = landing.load_flights(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    exchange = next(line for line in plan.splitlines() if "Exchange" in line)
+    assert "delivery_id" in exchange and "line_number" in exchange

@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
-from tarmac.operators import selection
+from tarmac.operators import encoding, models, selection, tuning
 from tarmac.plans import modelling as M
 from tarmac.plans import presets
 from tests.support import assert_same, duck
@@ -228,3 +230,28 @@ def test_forest_importances_name_every_slot_and_rank_them(spark, small_dir):
     by_rank = sorted(out, key=lambda r: r.rank)
     assert [r.rank for r in by_rank] == list(range(1, len(out) + 1))
     assert by_rank == sorted(out, key=lambda r: (-r.importance, r.slot))
+
+
+def test_empty_category_is_encoded(spark):
+    rows = [("", 1.0, 2.0), ("AA", 2.0, 1.0), ("AA", 3.0, 5.0)]
+    df = encoding.with_category_text(spark.createDataFrame(rows, "carrier string, x double, label double"), ["carrier"])
+    model = encoding.feature_pipeline(["x"], ["carrier"]).fit(df)
+    assert encoding.category_labels(model, ["carrier"]) == {"carrier": ["AA", ""]}
+    assert model.transform(df).count() == 3
+
+
+def test_cross_validation_leaves_the_callers_cache(spark):
+    rows = [(i % 2, Vectors.dense(float(i)), 3.0 * i) for i in range(40)]
+    df = spark.createDataFrame(rows, ["fold", "features", "label"])
+    df.persist()
+    estimator = models.linear()
+    tuning.cross_validate(df, estimator, tuning.grid_of(estimator, regParam=[0.0, 0.1]), 2)
+    assert df.is_cached and df.storageLevel.useMemory
+    df.unpersist()
+
+
+def test_holdout_search_saves_the_refitted_model(spark, small_dir, tmp_path):
+    scores = M.tune_linear_holdout(spark, small_dir, model_dir=str(tmp_path / "model")).collect()
+    best = min(scores, key=lambda r: (r.validation_rmse, r.reg, r.l1_ratio))
+    assert len(scores) == 12 and [r for r in scores if r.is_best] == [best]
+    assert LinearRegressionModel.load(str(tmp_path / "model")).numFeatures > 5
