@@ -31,12 +31,40 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tarmac-{name}-{uuid.uuid4().hex[:12]}"
 
 
+class Scratch:
+    """Tables that only serve to make another one: all of them are removed at the end of the ``with`` block.
+
+    Write what is to stay with :func:`written` before the block ends; a frame
+    that still reads a scratch table can't be used after it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folders = spark, []
+
+    def written(self, df: DataFrame, name: str) -> DataFrame:
+        """As :func:`written`, for the time of the block."""
+        self._folders.append(fresh_folder(self._spark, name))
+        return _rewritten(df, self._folders[-1])
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        hadoop = self._spark.sparkContext._jsc.hadoopConfiguration()
+        for folder in self._folders:
+            path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(hadoop).delete(path, True)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in a fresh shared folder and read it back.
 
     The result has no lineage behind it: a lost executor costs a re-read of the
     files, not a second run of the work that made them.
     """
-    path = fresh_folder(df.sparkSession, name)
+    return _rewritten(df, fresh_folder(df.sparkSession, name))
+
+
+def _rewritten(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
