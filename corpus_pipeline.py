@@ -16,7 +16,7 @@ from tarmac.sources import storage
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules keep; labels set the thresholds."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return quality_rules.judge_quality(docs, labels).where("kept").select("doc.*")
+    return quality_rules.without_junk(docs, labels)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -92,11 +92,11 @@ def exact_groups(docs: DataFrame, block_chars: int = 16_384) -> DataFrame:
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all columns, that stay: one for each text."""
-    sha = F.sha2(normalised("text").cast("binary"), 256)
+    sha = F.sha2(normalised(docs["text"]).cast("binary"), 256)
     groups = storage.written(exact_groups(docs), "exact-groups")
-    dropped = groups.where("not kept").selectExpr("doc_id as d", "text_sha256 as s").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("d")) & (sha == F.col("s"))
-    left = docs.join(storage.written(dropped, "exact-copies"), same, "left_anti")
+    dropped = storage.written(groups.where("not kept").select("doc_id", "text_sha256").distinct(), "exact-copies")
+    same = docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (sha == dropped["text_sha256"])
+    left = docs.join(dropped, same, "left_anti")
     if groups.groupBy("doc_id", "text_sha256").count().where("count > 1").isEmpty():
         return left
     repeated = [f"_{len(docs.columns)}_{i}" for i in range(2)]  # names that docs can't hold by chance

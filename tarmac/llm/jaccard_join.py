@@ -8,8 +8,9 @@ it. Documents that share a signature are compared exactly.
 
 Most documents resemble no other, and their signatures would be most of the
 work. So each set first shows its lowest hashes: two sets of Jaccard similarity
-0.8 have four of the lowest 32 in common but for one pair in 10**15. Only sets
-that share so many with others get signatures.
+0.8 have six of the lowest 32 in common but for one pair in 10**14. Only sets
+that share so many with others get signatures, and of those that share a
+signature only sets with so many in common with one another are compared whole.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from math import exp, sqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -29,7 +30,7 @@ from tarmac.llm.links import components
 from tarmac.sources import storage
 
 _U = np.uint64
-_LOWEST, _LEAST_SHARED = 32, 4
+_LOWEST, _LEAST_SHARED = 32, 6
 _TILE = 512  # documents that meet in one comparison, from either side
 
 
@@ -102,8 +103,9 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
     members, column = members[keep], rank[column[keep]]
     order = np.argsort(column, kind="stable")
     members, column = members[order], column[order]
-    common, step = np.zeros((len(sets), len(sets)), np.float32), max(1, (1 << 23) // len(sets))
-    for first in range(0, int(shared.sum()), step):
+    common, n_shared = np.zeros((len(sets), len(sets)), np.float32), int(shared.sum())
+    step = max(1, min(n_shared, (1 << 23) // len(sets)))
+    for first in range(0, n_shared, step):
         i, j = np.searchsorted(column, [first, first + step])
         block = np.zeros((len(sets), step), np.float32)
         block[members[i:j], column[i:j] - first] = 1
@@ -111,6 +113,16 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
     return common.astype(np.int64)
 
 
+def _may_be_similar(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """The sets under one leader whose size and lowest hashes allow them to resemble another one there."""
+    sizes = tile.n_shingles.to_numpy()
+    least = np.clip(percent * sizes // 100, 4, _LEAST_SHARED)
+    close = _common([np.frombuffer(s, np.uint32) for s in tile.sketch]) >= np.minimum(least[:, None], least)
+    close &= 100 * np.minimum(sizes[:, None], sizes) >= percent * np.maximum(sizes[:, None], sizes)
+    np.fill_diagonal(close, False)
+    return tile.loc[close.any(1), ["id", "leader"]]
+
+
 def _links(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links among the sets that meet under one leader: each member's smallest linked id, and the rows it links to.
 
@@ -169,79 +181,99 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                 {
                     "id": batch.id,
                     "copies": batch.copies,
+                    "n_shingles": [len(s) for s in sets],
+                    "sketch": [s[:_LOWEST].astype(np.uint32).tobytes() for s in sets],
                     "shingles": [s.tobytes() for s in sets],
                     "signatures": [signatures(s, percent).view(np.int64) for s in sets],
                 }
             )
 
-    def compared(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.concat([_links(tile, percent) for _, tile in group.groupby(["leader", "i", "j"])])
+    def in_tiles(compare):
+        return lambda group: pd.concat([compare(tile, percent) for _, tile in group.groupby(["leader", "i", "j"])])
 
     texts = docs.select("doc_id", "text")
-    sets = storage.written(
-        texts.mapInPandas(signed, "doc_id long, n_shingles long, set1 long, set2 long, lowest array<long>"),
-        "shingle-sets",
-    )
-    # equal sets are one class from here on, named by its smallest doc_id
-    classes = storage.written(
-        sets.where("n_shingles > 0 and doc_id is not null")
-        .groupBy("set1", "set2")
-        .agg(
-            F.min("doc_id").alias("id"),
-            F.count("*").alias("copies"),
-            F.first("lowest").alias("lowest"),
-        ),
-        "set-classes",
-    )
-    lowest = classes.select("id", F.explode("lowest").alias("hash"))
-    common = lowest.groupBy("hash").count().where("count > 1").select("hash")
-    enough = F.col("count") >= _LEAST_SHARED  # smaller sets can't be similar without being equal
-    suspects = lowest.join(storage.written(common, "common-hashes"), "hash").groupBy("id").count().where(enough)
-    copies = classes.groupBy("id").agg(F.sum("copies").alias("copies"))
-    suspects = storage.written(suspects.select("id").join(copies, "id"), "suspects")
-    held = texts.join(suspects, texts.doc_id == suspects.id).select("id", "text", "copies")
-    held = storage.written(
-        held.mapInPandas(with_signatures, "id long, copies long, shingles binary, signatures array<long>"), "signatures"
-    )
+    with storage.Scratch(docs.sparkSession) as scratch:
+        sets = scratch.written(
+            texts.mapInPandas(signed, "doc_id long, n_shingles long, set1 long, set2 long, lowest array<long>"),
+            "shingle-sets",
+        )
+        # equal sets are one class from here on, named by its smallest doc_id
+        classes = scratch.written(
+            sets.where("n_shingles > 0 and doc_id is not null")
+            .groupBy("set1", "set2")
+            .agg(
+                F.min("doc_id").alias("id"),
+                F.count("*").alias("copies"),
+                F.first("n_shingles").alias("n_shingles"),
+                F.first("lowest").alias("lowest"),
+            ),
+            "set-classes",
+        )
+        suspects = scratch.written(_suspects(classes, percent, scratch), "suspects")
+        with storage.Scratch(docs.sparkSession) as meeting:
+            held = texts.join(suspects, texts.doc_id == suspects.id).select("id", "text", "copies")
+            columns = "id long, copies long, n_shingles long, sketch binary, shingles binary, signatures array<long>"
+            held = meeting.written(held.mapInPandas(with_signatures, columns), "signatures")
+            met = meeting.written(_meetings(held, meeting), "meetings")
+            close = _tiled(met, held.select("id", "n_shingles", "sketch"), meeting)
+            close = close.applyInPandas(in_tiles(_may_be_similar), "id long, leader long").distinct()
+            met = meeting.written(close, "close-meetings")
+            leaders = met.groupBy("id").agg(F.collect_set("leader").alias("leaders"))
+            links = _tiled(met, held.select("id", "copies", "shingles").join(leaders, "id"), meeting)
+            links = links.applyInPandas(in_tiles(_links), "id long, root long, links long")
+            links = scratch.written(links, "set-links")
+        found = components(links.selectExpr("id as a", "root as b"))
+        linked = links.groupBy("id").agg(F.sum("links").alias("links"))
+        named = classes.join(found, "id", "left").join(linked, "id", "left").select(
+            "set1",
+            "set2",
+            F.coalesce("component", "id").alias("component"),
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
+        )
+        result = sets.join(scratch.written(named, "set-components"), ["set1", "set2"], "left").select(
+            "doc_id",
+            "n_shingles",
+            F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
+            F.coalesce("links", F.lit(0)).alias("n_links"),
+        )
+        return storage.written(result, "jaccard-classes")
+
+
+def _suspects(classes: DataFrame, percent: int, scratch: storage.Scratch) -> DataFrame:
+    """The classes (id, copies) that have enough of their lowest hashes in common with others to resemble one."""
+    lowest = classes.select("id", "n_shingles", F.explode("lowest").alias("hash"))
+    common = scratch.written(lowest.groupBy("hash").count().where("count > 1").select("hash"), "common-hashes")
+    shared = lowest.join(common, "hash").groupBy("id", "n_shingles").count()
+    # sets that share fewer than four can't be similar without being equal
+    suspects = shared.where(f"count >= greatest(4, least({_LEAST_SHARED}, {percent} * n_shingles div 100))")
+    return suspects.select("id").distinct().join(classes.groupBy("id").agg(F.sum("copies").alias("copies")), "id")
+
+
+def _meetings(held: DataFrame, scratch: storage.Scratch) -> DataFrame:
+    """Each id of ``held`` with its leaders: the smallest ids that have a signature of it, where another one has."""
     signed_ids = held.select("id", F.explode("signatures").alias("signature"))
     shared = signed_ids.groupBy("signature").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-    shared = storage.written(shared.where("leader < last").drop("last"), "shared-signatures")
-    met = storage.written(signed_ids.join(shared, "signature").select("id", "leader").distinct(), "meetings")
+    shared = scratch.written(shared.where("leader < last").drop("last"), "shared-signatures")
+    return signed_ids.join(shared, "signature").select("id", "leader").distinct()
 
-    # a leader with many followers compares them in tiles
-    tiles = storage.written(
-        met.groupBy("leader").agg(F.expr(f"int(ceil(count(*) / {_TILE}))").alias("tiles")), "leader-tiles"
-    )
-    leaders = met.groupBy("id").agg(F.collect_set("leader").alias("leaders"))
-    followers = held.drop("signatures").join(leaders, "id")
+
+def _tiled(met: DataFrame, members: DataFrame, scratch: storage.Scratch) -> GroupedData:
+    """``members`` at each leader they meet at, grouped so that a group holds whole tiles (leader, i, j).
+
+    The followers of a leader are dealt to sides, and each two sides meet in a
+    tile, so that no comparison takes more than a few however many there are.
+    """
+    tiles = met.groupBy("leader").agg(F.expr(f"int(ceil(count(*) / {_TILE}))").alias("tiles"))
     placed = (
-        followers.withColumn("leader", F.explode("leaders"))
-        .join(tiles, "leader")
+        met.join(scratch.written(tiles, "leader-tiles"), "leader")
+        .join(members, "id")
         .withColumn("side", F.expr("int(pmod(xxhash64(id), tiles))"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumn("i", F.least("side", "other"))
         .withColumn("j", F.greatest("side", "other"))
         .drop("other", "tiles")
     )
-    n_groups = max(1, met.count() // 1000)
-    group = F.expr(f"pmod(xxhash64(leader, i, j), {n_groups})")
-    links = storage.written(
-        placed.groupBy(group.alias("group")).applyInPandas(compared, "id long, root long, links long"), "set-links"
-    )
-    found = components(links.selectExpr("id as a", "root as b"))
-    linked = links.groupBy("id").agg(F.sum("links").alias("links"))
-    named = classes.join(found, "id", "left").join(linked, "id", "left").select(
-        "set1",
-        "set2",
-        F.coalesce("component", "id").alias("component"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
-    )
-    return sets.drop("signatures").join(storage.written(named, "set-components"), ["set1", "set2"], "left").select(
-        "doc_id",
-        "n_shingles",
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
-        F.coalesce("links", F.lit(0)).alias("n_links"),
-    )
+    return placed.groupBy(F.expr(f"pmod(xxhash64(leader, i, j), {max(1, met.count() // 1000)})").alias("group"))
 
 
 def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -159,24 +159,27 @@ def safe_cutoffs(
     )
 
 
+def _row_key(docs: DataFrame, stratum: str) -> list[Column]:
+    """What tells rows apart: rows equal in it get the same verdict."""
+    return [
+        docs["doc_id"],
+        F.coalesce(docs[stratum].cast("string"), F.lit("")).alias("stratum"),
+        F.xxhash64(docs["text"]).alias("print"),
+    ]
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **risk_options) -> DataFrame:
     """Judge whole texts by the base rules and by the risk-controlled ones.
 
     ``docs`` has doc_id, text and ``stratum``; ``labels`` has doc_id and quality.
-    Returns a row for each row of ``docs``: doc (all its columns), m (measures),
-    base_failed (fewer than 50 words, or over half of them in repeated windows),
-    failed_rules and kept. A null text fails the base; a null stratum is one of
-    its own; rows that repeat a doc_id are judged by their own texts.
+    Returns a row for each row of ``docs``: doc_id, stratum, print (a fingerprint
+    of the text), m (measures), base_failed (fewer than 50 words, or over half of
+    them in repeated windows), failed_rules and kept. A null text fails the base;
+    a null stratum is one of its own; rows that repeat a doc_id are judged by
+    their own texts. Other columns are ignored.
     """
-    docs = docs.select(F.struct("*").alias("doc"), text_measures(F.col("text")).alias("m"))
-    docs = docs.withColumn("stratum", F.coalesce(F.col("doc")[stratum].cast("string"), F.lit("")))
-    return _judged(storage.written(docs, "text-measures"), labels, risk_options)
-
-
-def _judged(measured: DataFrame, labels: DataFrame, risk_options: dict) -> DataFrame:
-    labelled = measured.select(F.col("doc.doc_id").alias("doc_id"), "stratum", "m").join(
-        labels.select("doc_id", "quality"), "doc_id"
-    )
+    measured = storage.written(docs.select(*_row_key(docs, stratum), text_measures(F.col("text")).alias("m")), "text-measures")
+    labelled = measured.select("doc_id", "stratum", "m").join(labels.select("doc_id", "quality"), "doc_id")
     cutoffs = storage.written(safe_cutoffs(labelled, **risk_options), "cutoffs")
     failed = F.array_compact(
         F.array(*(F.when(F.expr(share) >= F.try_element_at("cutoffs", F.lit(rule)), F.lit(rule)) for rule, share in RULES.items()))
@@ -184,17 +187,26 @@ def _judged(measured: DataFrame, labels: DataFrame, risk_options: dict) -> DataF
     base_failed = F.expr("m.n_words < 50 or 100 * m.n_repeat_words > 50 * m.n_words")
     return (
         measured.join(cutoffs, "stratum", "left")
-        .select("doc", "m", base_failed.alias("base_failed"), failed.alias("failed_rules"))
+        .select("doc_id", "stratum", "print", "m", base_failed.alias("base_failed"), failed.alias("failed_rules"))
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
     )
 
 
+def without_junk(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **risk_options) -> DataFrame:
+    """The rows of ``docs``, with all columns, that :func:`judge_quality` keeps."""
+    rejected = judge_quality(docs, labels, stratum, **risk_options).where("not kept")
+    rejected = storage.written(rejected.select("doc_id", "stratum", "print").distinct(), "junk")
+    doc_id, own_stratum, text_print = _row_key(docs, stratum)
+    same = doc_id.eqNullSafe(rejected["doc_id"]) & (own_stratum == rejected["stratum"]) & (text_print == rejected["print"])
+    return docs.join(rejected, same, "left_anti")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and whether the quality rules keep it."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     judged = judge_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return judged.select(
-        "doc.doc_id",
+        "doc_id",
         "m.n_words",
         "m.word_chars",
         "m.n_symbols",

@@ -71,9 +71,12 @@ def test_quality_cutoffs_spare_good_documents(spark, none):
     marked = [(i, words(40).replace(" ", " ### "), "en") for i in range(900, 1000)]
     docs = spark.createDataFrame(plain + marked, "doc_id long, text string, lang string")
     labels = docs.select("doc_id", (F.col("doc_id") < 900).cast("int").alias("quality"))
-    judged = quality_rules.judge_quality(docs, labels).select("doc.doc_id", "kept").collect()
+    judged = quality_rules.judge_quality(docs, labels).collect()
     assert {r.doc_id for r in judged if not r.kept} == set(range(900, 1000))
     assert quality_rules.judge_quality(none, labels).count() == 0
+    clashing = docs.selectExpr("*", "1 as d", "2 as s", "3 as p", "4 as m", "5 as kept")  # names of the operator's own columns
+    kept = quality_rules.without_junk(clashing, labels)
+    assert kept.columns == clashing.columns and kept.count() == 900
 
 
 def test_exact_groups(docs, none):
@@ -83,7 +86,7 @@ def test_exact_groups(docs, none):
             same = [i for i, t in texts.items() if t == texts[doc_id]]
             assert (r.keep_id, r.group_size, r.kept) == (min(same), len(same), doc_id == min(same))
             assert r.text_sha256 == hashlib.sha256(texts[doc_id].encode()).hexdigest()
-    kept = exact_dedup.without_exact_copies(docs.union(docs))
+    kept = exact_dedup.without_exact_copies(docs.union(docs).withColumns({"d": F.lit(1), "text_sha256": F.lit(2)})).drop("d", "text_sha256")
     assert kept.columns == docs.columns and kept.count() == len(set(texts.values()))
     assert exact_dedup.exact_groups(none).count() == 0
 
