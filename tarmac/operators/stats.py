@@ -13,6 +13,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.clock import calendar_date, clock_minutes
+
 
 def _unpivot_structs(one_row: DataFrame, structs) -> DataFrame:
     return one_row.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
@@ -211,3 +213,28 @@ def mutual_information(df: DataFrame, features, label: str = "label") -> DataFra
     term = (c / n) * F.log(c * n / (cx * cy))
     mi = j.groupBy("feature").agg(F.sum(term).alias("mi"))
     return mi.withColumn("rank", F.rank().over(Window.orderBy(F.col("mi").desc())).cast("int"))
+
+
+def delay_so_far(flights: DataFrame) -> DataFrame:
+    """(delivery_id, line_number, n_before, mean_delay_before) of the flights that left, as known at take-off.
+
+    Counts the carrier's flights of the same date with a smaller departure
+    moment, the planned minute plus the delay. Flights that left at the same
+    moment do not count each other. Flights that were cancelled or lack a valid
+    date, a carrier, a delay or a planned time are left out. The window holds a
+    carrier's flights of one day, whatever the number of years.
+    """
+    planned = clock_minutes("CRSDepTime")
+    left = flights.withColumn("flight_date", calendar_date()).where(
+        (F.col("Cancelled") != 1) & F.col("flight_date").isNotNull() & F.col("UniqueCarrier").isNotNull()
+        & F.col("DepDelay").isNotNull() & (planned != -1)
+    )
+    left = left.withColumn("moment", planned.cast("bigint") + F.col("DepDelay"))
+    before = Window.partitionBy("UniqueCarrier", "flight_date").orderBy("moment").rangeBetween(
+        Window.unboundedPreceding, -1
+    )
+    return left.select(
+        "delivery_id", "line_number",
+        F.count(F.lit(1)).over(before).alias("n_before"),
+        F.avg("DepDelay").over(before).alias("mean_delay_before"),
+    )

@@ -151,6 +151,13 @@ def departure_time_clusters(spark: SparkSession, data_dir: str, k: int = 2, seed
     return models.cluster_table(cluster_departure_times(points, k, seed), ["dep", "arr"])
 
 
+def kmeans_with_delay_clusters(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 42) -> DataFrame:
+    """k-means on departure time, scheduled arrival time and arrival delay together, all in minutes."""
+    rows = presets.clean_rows(load_flights(spark, data_dir), presets.FINAL).rows
+    points = rows.select(F.col("DepTime").alias("dep"), F.col("CRSArrTime").alias("arr"), F.col("label").alias("delay"))
+    return models.weighted_clusters(points, k, seed)
+
+
 def cluster_count_silhouette(spark: SparkSession, data_dir: str, ks=(2, 3, 4, 5, 6), seed: int = 42) -> DataFrame:
     """Silhouette (squared Euclidean) of the departure-time clustering for each k; best marked."""
     points = _clock_points(_encoded(spark, data_dir, presets.FINAL)).persist(StorageLevel.MEMORY_AND_DISK)

@@ -118,6 +118,11 @@ def _valid_departures(spark, data_dir):
     return df.withColumn("__m", clock_minutes("DepTime")).where(F.col("__m") != -1)
 
 
+def carrier_delay_so_far(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per flight, how many flights its carrier had sent off before it that day, and their mean departure delay."""
+    return stats.delay_so_far(L.load_flights(spark, data_dir))
+
+
 def day_part_delays(spark: SparkSession, data_dir: str, cut: int = 720) -> DataFrame:
     """Delays of morning and afternoon departures, split at ``cut`` minutes (noon)."""
     df = _valid_departures(spark, data_dir).withColumn("day_part", day_part("__m", cut))
