@@ -123,8 +123,20 @@ def _may_be_similar(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
     return tile.loc[close.any(1), ["id", "leader"]]
 
 
+def _roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The smallest id that links lead to from each member, over any number of steps."""
+    roots, left = ids.copy(), linked.any(1)
+    for k in np.argsort(ids):
+        reached = left & (ids == ids[k])
+        while reached.any():
+            roots[reached] = ids[k]
+            left &= ~reached
+            reached = linked[reached].any(0) & left
+    return roots
+
+
 def _links(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links among the sets that meet under one leader: each member's smallest linked id, and the rows it links to.
+    """Links among the sets that meet under one leader: the smallest id they lead to from each, and the rows it links to.
 
     Pairs that also meet under a smaller leader are counted there.
     """
@@ -136,7 +148,7 @@ def _links(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
     if one != other:
         linked &= side[:, None] != side
     np.fill_diagonal(linked, False)
-    root = np.minimum(np.where(linked, ids, ids.max()).min(1), ids)
+    root = _roots(linked, ids)
     leader = tile.leader.iloc[0]
     smaller: dict[int, list[int]] = {}
     for k in np.flatnonzero(linked.any(1)):

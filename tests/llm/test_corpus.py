@@ -108,6 +108,16 @@ def test_jaccard_classes(docs, none, size, percent):
     assert jaccard_join.jaccard_classes(none).count() == 0
 
 
+def test_copies_that_resemble_only_an_original_of_the_largest_id(spark):
+    # made-up copies, each with three words of its own; 0.91 like the original, 0.83 like one another
+    original = [f"w{i}" for i in range(202)]
+    copies = [[f"new{c}" if i in (c + 5, c + 70, c + 135) else w for i, w in enumerate(original)] for c in range(50)]
+    rows = [(i, " ".join(t)) for i, t in enumerate([*copies, original])]
+    found = by_id(jaccard_join.jaccard_classes(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90))
+    assert {r.component_id for r in found.values()} == {0}
+    assert found[50].n_links == 50
+
+
 def test_components(spark):
     pairs = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
     found = {r.id: r.component for r in links.components(spark.createDataFrame(pairs, "a long, b long")).collect()}
