@@ -275,9 +275,11 @@ def _tiled(met: DataFrame, members: DataFrame, scratch: storage.Scratch) -> Grou
     The followers of a leader are dealt to sides, and each two sides meet in a
     tile, so that no comparison takes more than a few however many there are.
     """
-    tiles = met.groupBy("leader").agg(F.expr(f"int(ceil(count(*) / {_TILE}))").alias("tiles"))
+    tiles = met.groupBy("leader").agg(F.expr(f"int(ceil(count(*) / {_TILE}))").alias("tiles"), F.count("*").alias("n"))
+    tiles = scratch.written(tiles, "leader-tiles")
+    placed_rows = tiles.agg(F.sum(F.col("n") * F.col("tiles"))).first()[0] or 0  # each follower is in all tiles of its side
     placed = (
-        met.join(scratch.written(tiles, "leader-tiles"), "leader")
+        met.join(tiles.drop("n"), "leader")
         .join(members, "id")
         .withColumn("side", F.expr("int(pmod(xxhash64(id), tiles))"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
@@ -285,7 +287,7 @@ def _tiled(met: DataFrame, members: DataFrame, scratch: storage.Scratch) -> Grou
         .withColumn("j", F.greatest("side", "other"))
         .drop("other", "tiles")
     )
-    return placed.groupBy(F.expr(f"pmod(xxhash64(leader, i, j), {max(1, met.count() // 1000)})").alias("group"))
+    return placed.groupBy(F.expr(f"pmod(xxhash64(leader, i, j), {max(1, placed_rows // 1000)})").alias("group"))
 
 
 def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

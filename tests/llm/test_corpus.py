@@ -118,6 +118,13 @@ def test_copies_that_resemble_only_an_original_of_the_largest_id(spark):
     assert found[50].n_links == 50
 
 
+def test_comparisons_stay_small_under_a_leader_of_many(spark):
+    met = spark.range(20_000).selectExpr("id", "0L as leader")
+    with storage.Scratch(spark) as scratch:
+        groups = jaccard_join._tiled(met, met.select("id"), scratch).count()
+        assert groups.agg(F.sum("count"), F.max("count") < 10_000).first() == (20_000 * 40, True)
+
+
 def test_components(spark):
     pairs = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
     found = {r.id: r.component for r in links.components(spark.createDataFrame(pairs, "a long, b long")).collect()}
