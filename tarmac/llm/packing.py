@@ -1,8 +1,10 @@
 """Best-fit packing of documents into token sequences of fixed capacity, by hierarchical residual packing.
 
-Each partition packs its own pieces first. Nearly full sequences are final;
-the underfull ones become items themselves and are packed again, together with
-those of neighbouring partitions, up a tree until one group is left.
+Pieces are dealt to groups at random, so that each group has long and short
+ones even where a source has only one kind, and each group packs its own first.
+Nearly full sequences are final; the underfull ones become items themselves and
+are packed again, together with those of other groups, up a tree until one group
+is left.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +22,9 @@ from pyspark.sql import functions as F
 from tarmac.llm.tokens import default_vocabulary, shared_encoder
 from tarmac.sources import storage
 
-_PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, bin long, offset long, used long, part long"
-_ITEM = "part long, used long, members array<struct<bin:long,shift:long>>"
+_PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_PLACE = "part long, bin long, offset long, used long, goes_on boolean"
+_ITEM = "part long, used long, members array<struct<bin:long,shift:long>>, goes_on boolean"
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,8 +65,11 @@ def pack_documents(
     Only longer documents are cut: all their pieces are full but the first. A
     sequence filled to ``full`` is final. ``fan_in`` groups of underfull
     sequences are packed again as one, and a group hands on its ``carry``
-    emptiest ones at most; the others stay as they are, which keeps every piece
-    and bounds a task. ``window`` is the number of pieces packed at once.
+    emptiest ones at most, which bounds a task. No sequence is lost by that: of
+    a packed group only one can be half empty, and where it fits into any other
+    it fits into the emptiest. So no two sequences of the result fit into one,
+    if ``carry`` is above ``fan_in``. ``window`` is the number of pieces that a
+    group has at most, on average.
 
     A null text is empty, so its document is one piece of length 1. Every row
     counts: repeated rows are packed as often as they occur. Other columns are
@@ -71,60 +78,61 @@ def pack_documents(
     """
     vocabulary = vocabulary or default_vocabulary()
 
-    def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, bins = shared_encoder(vocabulary), TaskContext.get().partitionId(), 0
-
-        def packed(rows: list) -> pd.DataFrame:
-            nonlocal bins
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            out["doc_id"] = out.doc_id.astype("Int64")
-            at, offset, fill = best_fit(out.length.to_numpy(), capacity)
-            out["bin"], out["offset"], out["used"], out["part"] = (part << 40) + bins + at, offset, fill[at], part
-            bins += len(fill)
-            return out
+    least = int(full * capacity)
 
-        rows: list = []
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder, row = shared_encoder(vocabulary), TaskContext.get().partitionId() << 40
         for batch in batches:
+            rows: list = []
             for doc_id, text in zip(batch.doc_id.astype(object), batch.text):
                 ids = encoder(text) + b"\0\0\0\0"
                 n = len(ids) // 4
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 for k, (i, j) in enumerate(zip(cuts, cuts[1:])):
                     rows.append((None if pd.isna(doc_id) else doc_id, k, i, j - i, zlib.crc32(ids[4 * i : 4 * j])))
-            if len(rows) >= window:
-                yield packed(rows)
-                rows = []
-        if rows:
-            yield packed(rows)
+            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            out["doc_id"], out["row"] = out.doc_id.astype("Int64"), np.arange(row, row + len(out))
+            row += len(out)
+            yield out
+
+    def goes_on(fill: np.ndarray) -> np.ndarray:
+        emptiest = np.zeros(len(fill), bool)
+        emptiest[np.argsort(fill, kind="stable")[:carry]] = True
+        return emptiest & (fill < least)
+
+    def packed_pieces(group: pa.Table) -> pa.Table:
+        at, offset, fill = best_fit(group["length"].to_numpy(), capacity)
+        places = {"bin": (group["part"][0].as_py() << 40) + at, "offset": offset, "used": fill[at], "goes_on": goes_on(fill)[at]}
+        for name, values in places.items():
+            group = group.append_column(name, pa.array(values))
+        return group
 
     def merged(items: pd.DataFrame) -> pd.DataFrame:
         at, offset, fill = best_fit(items.used.to_numpy(), capacity)
         members: list[list] = [[] for _ in fill]
         for b, o, own in zip(at, offset, items.members):
             members[b] += [(m["bin"], m["shift"] + int(o)) for m in own]
-        return pd.DataFrame({"part": items.part.iloc[0] if len(items) else 0, "used": fill, "members": members})
-
-    pieces = storage.written(docs.select("doc_id", "text").mapInPandas(local, _PIECE), "pieces")
-    least = int(full * capacity)
-    moved: DataFrame | None = None
-    items = pieces.where((F.col("offset") == 0) & (F.col("used") < least)).select(
+        return pd.DataFrame({"part": items.part.iloc[0], "used": fill, "members": members, "goes_on": goes_on(fill)})
+
+    with storage.Scratch(docs.sparkSession) as scratch:
+        rows = scratch.written(docs.select("doc_id", "text").mapInPandas(cut, f"{_PIECE}, row long"), "cut-pieces")
+        last, n = rows.agg(F.max("row"), F.count("*")).first()
+        groups = max(1 + ((last or 0) >> 40), -(-n // window))
+        dealt = rows.withColumn("part", F.expr(f"pmod(xxhash64(row), {groups})")).drop("row")
+        pieces = storage.written(dealt.groupBy("part").applyInArrow(packed_pieces, f"{_PIECE}, {_PLACE}"), "pieces")
+    items = pieces.where("offset = 0 and goes_on").select(
         "part", "used", F.array(F.struct("bin", F.lit(0).cast("long").alias("shift"))).alias("members")
     )
-    groups = 1 + (pieces.agg(F.max("part")).first()[0] or 0)
+    moved: DataFrame | None = None
     while True:
         groups = -(-groups // fan_in)
         grouped = items.withColumn("part", F.expr(f"part div {fan_in}"))
         packed = storage.written(grouped.groupBy("part").applyInPandas(merged, _ITEM), "underfull")
         if groups == 1:
             return _placed(pieces, packed if moved is None else moved.unionByName(packed))
-        # the emptiest underfull sequences of each group go on as items
-        edge = packed.where(F.col("used") < least).groupBy("part").agg(
-            F.expr(f"coalesce(get(array_sort(collect_list(used)), {carry}), {least})").alias("edge")
-        )
-        split = packed.join(edge, "part", "left").withColumn("on", F.coalesce(F.col("used") < F.col("edge"), F.lit(False)))
-        final = split.where(~F.col("on")).drop("edge", "on")
+        final = packed.where("not goes_on")
         moved = final if moved is None else moved.unionByName(final)
-        items = split.where("on").drop("edge", "on")
+        items = packed.where("goes_on").drop("goes_on")
 
 
 def _placed(pieces: DataFrame, sequences: DataFrame) -> DataFrame:

@@ -189,6 +189,13 @@ def test_packing_places_every_token_once(docs, none):
     assert packing.pack_documents(none).count() == 0
 
 
+def test_packing_fills_up_long_texts_with_short_ones_of_other_partitions(spark):
+    # 300 texts of 40 ids, then 300 of 12: two short ones fit beside each long one
+    texts = spark.range(0, 600, 1, 2).selectExpr("id as doc_id", "trim(repeat('a ', if(id < 300, 39, 11))) as text")
+    pieces = packing.pack_documents(texts, capacity=64, fan_in=2, carry=3)
+    assert pieces.agg(F.sum("length"), F.countDistinct("sequence_id")).first() == (300 * 52, 300)
+
+
 def test_licence_notices(spark):
     texts = {
         1: "Intro. This work is licensed under the GNU General Public License, version 3.",
