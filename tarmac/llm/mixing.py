@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from tarmac.sources import storage
 
-#: Target shares of the training mix, by level of the tree.
+#: Target shares of the training mix, by level of the tree; None stands for each value not listed, or none at all.
 MIX = {
     "domain": {"crawl": 0.3, "sites": 0.7},
-    "lang": {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15},
+    "lang": {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15, None: 0.01},
     "source": {},
 }
 CRAWL_SOURCES = ("src0",)
@@ -30,11 +30,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.size(F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))), F.lit(0)).cast("long")
 
 
-def tree_budgets(leaves: DataFrame, weights: dict[str, dict[str, float]], budget: float, epochs: int) -> DataFrame:
+def tree_budgets(leaves: DataFrame, weights: dict[str, dict[str | None, float]], budget: float, epochs: int) -> DataFrame:
     """Each leaf's share of ``budget``: ``leaves`` (the levels that ``weights`` names, tokens) with a column quota.
 
-    A value that its level doesn't list weighs 1 if the level lists none, else
-    0. No leaf gets more than ``epochs`` times its tokens.
+    A value that its level doesn't list weighs what the level gives for None; by
+    default 1 if the level lists none, else 0. No leaf gets more than ``epochs`` times its tokens.
     """
     levels = list(weights)
 
@@ -42,7 +42,8 @@ def tree_budgets(leaves: DataFrame, weights: dict[str, dict[str, float]], budget
         listed = weights[level]
         if not listed:
             return F.lit(1.0)
-        return F.coalesce(*(F.when(F.col(level) == v, F.lit(float(w))) for v, w in listed.items()), F.lit(0.0))
+        named = (F.when(F.col(level) == v, F.lit(float(w))) for v, w in listed.items() if v is not None)
+        return F.coalesce(*named, F.lit(float(listed.get(None, 0))))
 
     usable = reduce(lambda a, b: a & b, (weight(level) > 0 for level in levels))
     room = leaves.where(usable & (F.col("tokens") > 0)).withColumn("room", F.col("tokens") * float(epochs))
@@ -68,7 +69,7 @@ def tree_budgets(leaves: DataFrame, weights: dict[str, dict[str, float]], budget
 
 def mix_documents(
     docs: DataFrame,
-    weights: dict[str, dict[str, float]],
+    weights: dict[str, dict[str | None, float]],
     levels: dict[str, Column] | None = None,
     budget_share: float = 0.9,
     epochs: int = 4,

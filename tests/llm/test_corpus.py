@@ -145,6 +145,13 @@ def test_mix_keeps_to_quotas(spark, none):
     assert mixing.mix_documents(none, {"lang": {}}).count() == 0
 
 
+def test_mix_has_a_share_for_unlisted_languages(spark):
+    rows = [(i, "w " * 10, "src1", [None, "it", "en", "de"][i % 4]) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    picks = mixing.mix_documents(docs, mixing.MIX, {"domain": mixing.domain()}, budget_share=1.0, epochs=1)
+    assert {r.lang: r["count"] for r in picks.groupBy("lang").count().collect()} == {"": 100, "it": 100, "en": 100, "de": 100}
+
+
 def test_text_encoder_matches_the_library():
     encoder = tokens.TextEncoder(tokens.default_vocabulary(), keep=50)
     for text in ["a  b \n\n c\t\td  ", "it's ’ll \xa0 z\x1c d…! é!", "<|endoftext|>", BASE, " "]:
