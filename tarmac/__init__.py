@@ -4,7 +4,7 @@ The library turns landed airline on-time files into a typed flights table,
 profiles and cleans it, encodes features and tunes regression models, all as
 Spark jobs. Sub-packages:
 
-- ``sources``: reading the landed tables and CSV files, writing reports.
+- ``sources``: reading the landed tables, writing reports.
 - ``functions``: column expressions (integer parsing, clock minutes, dates).
 - ``operators``: table operators (cleaning, statistics, encoding, selection,
   models, tuning).

@@ -1 +1 @@
-"""Sources and sinks: landed flight tables, CSV files and report tables."""
+"""Sources and sinks: landed flight tables and report tables."""
