@@ -9,6 +9,7 @@ asks for is skipped, not decoded.
 from __future__ import annotations
 
 import gzip
+import io
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -99,7 +100,7 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[InputPartition]:
         files, root = fs.FileSystem.from_uri(self.path)
-        found = [f for f in files.get_file_info(fs.FileSelector(root, recursive=True)) if f.base_name.endswith(".gz")]
+        found = [f for f in files.get_file_info(fs.FileSelector(root, recursive=True)) if f.base_name.endswith((".gz", ".warc"))]
         planned, size = [[]], 0
         for f in sorted(found, key=lambda f: f.path):
             if planned[-1] and size + f.size > _PARTITION_BYTES:
@@ -113,7 +114,8 @@ class WarcReader(DataSourceReader):
         files, _ = fs.FileSystem.from_uri(self.path)
         rows, held = [], 0
         for path in partition.paths:
-            with files.open_input_stream(path, compression=None) as raw, gzip.open(raw) as stream:
+            opened = gzip.open if path.endswith(".gz") else io.BufferedReader
+            with files.open_input_file(path) as raw, opened(raw) as stream:
                 for row in self._records(stream):
                     rows.append(row)
                     held += len(row.get("payload") or b"") + 500

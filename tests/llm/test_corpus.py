@@ -251,3 +251,12 @@ def test_warc_round_trip(spark):
         assert r.refers_to == ("<urn:page:4>" if i in (5, 9) else None)
     revisits = warc.read_warc(spark, path, "record_id string, record_type string").where("record_type = 'revisit'")
     assert {r.record_id for r in revisits.collect()} == {"<urn:page:5>", "<urn:page:9>"}
+
+
+def test_warc_reads_uncompressed_archives(spark, tmp_path):
+    # a made-up archive of two records
+    record = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <{}>\r\nContent-Length: 8\r\n\r\nH\r\n\r\nabc\r\n\r\n"
+    (tmp_path / "a.warc").write_bytes((record.format(1) + record.format(2)).encode())
+    got = warc.read_warc(spark, str(tmp_path)).collect()
+    assert [(r.record_id, bytes(r.payload)) for r in got] == [("<1>", b"abc"), ("<2>", b"abc")]
+    assert warc.read_warc(spark, str(tmp_path), "record_id string").where("record_id = '<2>'").count() == 1
