@@ -3,13 +3,14 @@
 A block of ids is cut into lanes of equal length, and all lanes are coded in
 step with NumPy, one id each at a time. The lanes share one model, which starts
 afresh with every block and learns after every step, so a block can be decoded
-without any other. The model mixes three predictions of the next id:
+without any other. An id's interval is the weighted sum of what three predictions
+of the next id give it:
 
 - order 2: the id that followed the last two ids before,
 - order 1: the id that followed the last id before,
 - order 0: how often each id has occurred.
 
-How far to trust the first two is learned per degree of their past success.
+The weights are learned per degree of the first two's past success.
 """
 
 from __future__ import annotations
@@ -48,12 +49,30 @@ class _Model:
         self.trust = self.sure2[self.at2].astype(np.int64) * 4 + self.sure1[self.at1]
         share = self.hits * ((1 << _MIX_BITS) - 3) // self.hits.sum(1, keepdims=True) + 1
         share[:, 2] = (1 << _MIX_BITS) - share[:, 0] - share[:, 1]
-        before = np.zeros_like(share)
-        np.cumsum(share[:, :2], axis=1, out=before[:, 1:])
-        self.share, self.before = share.astype(_U), before.astype(_U)
+        total = self.below[-1]
+        self.weight2, self.weight1, self.weight0 = share.astype(_U).T[:, self.trust]
+        self.weight2 *= total
+        self.weight1 *= total
+        self.total = total << _U(_MIX_BITS)
+
+    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of each id's share of ``total``: what order 2 and order 1 add to an id lies at its start."""
+        start = self.weight0 * self.below[ids] + self.weight1 * (self.guess1 < ids) + self.weight2 * (self.guess2 < ids)
+        size = self.weight0 * (self.below[ids + 1] - self.below[ids])
+        return start, size + self.weight1 * (self.guess1 == ids) + self.weight2 * (self.guess2 == ids)
 
-    def learn(self, ids: np.ndarray, kind: np.ndarray) -> None:
-        """``kind``: 0 where order 2 was right, 1 where only order 1 was, else 2."""
+    def id_at(self, place: np.ndarray) -> np.ndarray:
+        """The ids whose intervals hold these places."""
+        if self.owner is None:
+            self.owner = np.repeat(np.arange(self.vocabulary, dtype=np.int32), self.counts)
+        first = self.guess1 < self.guess2
+        for one in (first, ~first):  # take out what the lower guess got, then what the higher one did
+            start = self.weight0 * self.below[np.where(one, self.guess1, self.guess2)]
+            place = place - np.minimum(np.maximum(place, start) - start, np.where(one, self.weight1, self.weight2))
+        return self.owner[(place // self.weight0).astype(np.int64)]
+
+    def learn(self, ids: np.ndarray) -> None:
+        kind = np.where(self.guess2 == ids, 0, np.where(self.guess1 == ids, 1, 2))
         self.hits += np.bincount(self.trust * 3 + kind, minlength=48).reshape(16, 3)
         for guess, at, follow, sure in (
             (self.guess1, self.at1, self.next1, self.sure1),
@@ -74,13 +93,6 @@ class _Model:
         self.predict()
 
 
-    def id_at(self, place: np.ndarray) -> np.ndarray:
-        """The ids whose order-0 intervals hold these places."""
-        if self.owner is None:
-            self.owner = np.repeat(np.arange(self.vocabulary, dtype=np.int32), self.counts)
-        return self.owner[place.astype(np.int64)]
-
-
 def _shifts(low: np.ndarray, width: np.ndarray):
     """The lanes whose interval is settled in its highest 16 bits, again and again; shifts those bits out."""
     while True:
@@ -112,19 +124,14 @@ def encode(ids: np.ndarray, vocabulary: int) -> bytes:
     low, width = np.zeros(lanes, _U), np.full(lanes, ~_U(0))
     owners, words = [], []
     for now in table:
-        kind = np.where(model.guess2 == now, 0, np.where(model.guess1 == now, 1, 2))
-        width >>= _U(_MIX_BITS)
-        low += width * model.before[model.trust, kind]
-        width *= model.share[model.trust, kind]
-        miss = np.flatnonzero(kind == 2)
-        unit = width[miss] // model.below[-1]
-        start = model.below[now[miss]]
-        low[miss] += unit * start
-        width[miss] = unit * (model.below[now[miss] + 1] - start)
+        start, size = model.interval(now)
+        width //= model.total
+        low += width * start
+        width *= size
         for lane, word in _shifts(low, width):
             owners.append(lane)
             words.append(word.astype(np.uint16))
-        model.learn(now, kind)
+        model.learn(now)
     for _ in range(4):
         owners.append(np.arange(lanes))
         words.append((low >> _U(48)).astype(np.uint16))
@@ -150,21 +157,13 @@ def decode(data: bytes, n: int, vocabulary: int) -> np.ndarray:
     low, width = np.zeros(lanes, _U), np.full(lanes, ~_U(0))
     table = np.empty((steps, lanes), np.int64)
     for now in table:
-        width >>= _U(_MIX_BITS)
-        part = (code - low) // width
-        kind = (part >= model.before[model.trust, 1]).astype(np.int64) + (part >= model.before[model.trust, 2])
-        now[:] = np.where(kind == 0, model.guess2, model.guess1)
-        low += width * model.before[model.trust, kind]
-        width *= model.share[model.trust, kind]
-        miss = np.flatnonzero(kind == 2)
-        unit = width[miss] // model.below[-1]
-        found = model.id_at((code[miss] - low[miss]) // unit)
-        now[miss] = found
-        start = model.below[found]
-        low[miss] += unit * start
-        width[miss] = unit * (model.below[found + 1] - start)
+        width //= model.total
+        now[:] = model.id_at((code - low) // width)
+        start, size = model.interval(now)
+        low += width * start
+        width *= size
         for lane, _ in _shifts(low, width):
             code[lane] = code[lane] << _WORD | words[at[lane]]
             at[lane] += 1
-        model.learn(now.copy(), kind)
+        model.learn(now.copy())
     return table.T.reshape(-1)[:n]
