@@ -2,15 +2,18 @@
 
 Sets fall into bands of similar size. The size limit of a band and the wanted
 similarity bound in how many shingles two of its sets can differ. The domain of
-shingles is cut into more partitions than that, so two similar sets agree fully
-in at least one of them, and what a set holds in a partition is a signature of
-it. Documents that share a signature are compared exactly.
+shingles is cut into so many groups that two similar sets differ by one shingle
+at most in some of them. A group has three partitions, and what a set holds in
+each two of these is a signature of it, so those sets share one. Documents that
+share a signature are compared exactly.
 
 Most documents resemble no other, and their signatures would be most of the
 work. So each set first shows its lowest hashes: two sets of Jaccard similarity
 0.8 have six of the lowest 32 in common but for one pair in 10**14. Only sets
 that share so many with others get signatures, and of those that share a
 signature only sets with so many in common with one another are compared whole.
+For that, each travels as its difference from the first one with the signature,
+which is small among near copies.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ from tarmac.sources import storage
 _U = np.uint64
 _LOWEST, _LEAST_SHARED = 32, 6
 _TILE = 512  # documents that meet in one comparison, from either side
+_PARTS = 3  # partitions of a group; a signature leaves out one of them
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -55,41 +59,50 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
 
 @lru_cache
 def _bands(percent: int) -> tuple[list[int], list[tuple[int, int]]]:
-    """Lowest set size of each band; its number of partitions and how many of them may be empty in a usual set."""
-    lows, partitions = [percent // (100 - percent)], []
+    """Lowest set size of each band; its number of groups, and in how many of them a usual set has an empty signature."""
+    lows, groups = [percent // (100 - percent)], []
     while lows[-1] < 1 << 32:
         low = lows[-1]
         lows.append(max(low + 1, low * 5 // 4))
         differing = 2 * (lows[-1] - 1) * (100 - percent) // (100 + percent)
         empty = 0
         for _ in range(20):
-            expected = (differing + 1 + empty) * exp(-low / (differing + 1 + empty))
+            count = differing // 2 + 1 + empty
+            expected = count * min(1, _PARTS * exp(-low / count * (_PARTS - 1) / _PARTS))
             empty = max(empty, int(expected + 4 * sqrt(expected)) + 1)
-        partitions.append((differing + 1 + empty, empty))
-    return lows, partitions
+        groups.append((differing // 2 + 1 + empty, empty))
+    return lows, groups
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of a set. Different sets of at least ``percent`` Jaccard similarity share one of them or more.
 
-    A similar pair agrees in more partitions than may be empty, so empty ones
-    only count for the rare sets with more of them than that.
+    A similar pair differs by two shingles or more in half as many groups as it
+    has different shingles. It shares a signature in each of the others, which are
+    more than may have an empty one. So empty signatures only count for the rare
+    sets with more of them than that.
     """
     n = len(shingles)
-    lows, partitions = _bands(percent)
+    lows, groups = _bands(percent)
     band = bisect_right(lows, n) - 1
     found = []
     for b in (band, band + 1):
         if b < 0 or (b > band and n * 100 // percent < lows[b]):
             continue
-        count, may_be_empty = partitions[b]
-        at = ((shingles >> _U(32)) * _U(count) >> _U(32)).astype(np.int64)
+        count, may_be_empty = groups[b]
+        parts = count * _PARTS
+        at = ((shingles >> _U(32)) * _U(parts) >> _U(32)).astype(np.int64)
         values = _mixed(shingles)
-        high = np.bincount(at, (values >> _U(32)).astype(float), count).astype(_U)
-        low = np.bincount(at, (values & _U(0xFFFFFFFF)).astype(float), count).astype(_U)
-        names = _mixed((high << _U(32)) + low + _mixed(np.arange(count, dtype=_U) + _U(b << 40)))
-        filled = np.bincount(at, minlength=count) > 0
-        found.append(names[filled] if count - filled.sum() <= may_be_empty else names)
+
+        def without_each(weights: np.ndarray | None) -> np.ndarray:
+            sums = np.bincount(at, weights, parts).reshape(count, _PARTS)
+            return (sums.sum(1, keepdims=True) - sums).astype(_U)
+
+        high, low = without_each((values >> _U(32)).astype(float)), without_each((values & _U(0xFFFFFFFF)).astype(float))
+        places = np.arange(parts, dtype=_U).reshape(count, _PARTS)
+        names = _mixed((high << _U(32)) + low + _mixed(places + _U(b << 40)))
+        filled = without_each(None) > 0
+        found.append(names[filled] if (~filled).any(1).sum() <= may_be_empty else names.ravel())
     return np.concatenate(found) if found else np.empty(0, _U)
 
 
@@ -140,10 +153,11 @@ def _links(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
 
     Pairs that also meet under a smaller leader are counted there.
     """
-    sets = [np.frombuffer(s, _U) for s in tile.shingles]
-    ids, sizes = tile.id.to_numpy(), np.array([len(s) for s in sets])
-    common = _common(sets)
-    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    differences = [np.frombuffer(d, _U) for d in tile.difference]
+    ids, sizes, apart = tile.id.to_numpy(), tile.n_shingles.to_numpy(), np.array([len(d) for d in differences])
+    only_one = apart[:, None] + apart - 2 * _common(differences)  # of the shingles, only one set of the pair has these
+    both = (sizes[:, None] + sizes - only_one) // 2
+    linked = 100 * both >= percent * (both + only_one)
     side, (one, other) = tile.side.to_numpy(), tile[["i", "j"]].iloc[0]
     if one != other:
         linked &= side[:, None] != side
@@ -160,14 +174,23 @@ def _links(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"id": ids, "root": root, "links": linked @ tile.copies.to_numpy()})
 
 
+def _differences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each set as the shingles that either it or its leader's set has, but not both."""
+    for batch in batches:
+        pairs = zip(batch.shingles, batch.of_leader)
+        apart = [np.setxor1d(np.frombuffer(a, _U), np.frombuffer(b, _U), assume_unique=True).tobytes() for a, b in pairs]
+        yield batch[["id", "leader", "copies", "n_shingles"]].assign(difference=apart)
+
+
 def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or more.
 
     Words lie between ASCII white space, A-Z count as a-z. A text with fewer
-    words is one shingle; one without any, or a null, has no links. Rows that
-    share a doc_id count as linked, and rows without one get no component. Other
-    columns are ignored. Returns per row doc_id, n_shingles, component_id (the
-    smallest doc_id that links lead to) and n_links. ``percent`` must be 80 or more.
+    words is one shingle; one without any, or a null, has no links. Rows without
+    a doc_id get no component. Other columns are ignored. Returns per row doc_id,
+    n_shingles, component_id (the smallest doc_id that links lead to), n_links
+    (linked rows; repeated rows of one doc_id may count more than once) and
+    text_hash, which tells rows of one doc_id apart. ``percent`` must be 80 or more.
     """
     if percent < 80:
         raise ValueError("the Jaccard join is made for similarities of 80 percent or more")
@@ -179,6 +202,7 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             yield pd.DataFrame(
                 {
                     "doc_id": batch.doc_id.astype("Int64"),
+                    "text_hash": batch.text_hash,
                     "n_shingles": [len(s) for s in sets],
                     "set1": np.array([a for a, _ in sums], _U).view(np.int64),
                     "set2": np.array([b for _, b in sums], _U).view(np.int64),
@@ -203,35 +227,39 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     def in_tiles(compare):
         return lambda group: pd.concat([compare(tile, percent) for _, tile in group.groupby(["leader", "i", "j"])])
 
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     with storage.Scratch(docs.sparkSession) as scratch:
-        sets = scratch.written(
-            texts.mapInPandas(signed, "doc_id long, n_shingles long, set1 long, set2 long, lowest array<long>"),
-            "shingle-sets",
-        )
-        # equal sets are one class from here on, named by its smallest doc_id
+        columns = "doc_id long, text_hash long, n_shingles long, set1 long, set2 long, lowest array<long>"
+        sets = scratch.written(texts.mapInPandas(signed, columns), "shingle-sets")
+        # equal sets are one class from here on, with an id of its own and the text of its smallest doc_id
         classes = scratch.written(
             sets.where("n_shingles > 0 and doc_id is not null")
             .groupBy("set1", "set2")
             .agg(
-                F.min("doc_id").alias("id"),
+                F.min(F.struct("doc_id", "text_hash")).alias("first"),
                 F.count("*").alias("copies"),
                 F.first("n_shingles").alias("n_shingles"),
                 F.first("lowest").alias("lowest"),
-            ),
+            )
+            .select("*", "first.*", F.monotonically_increasing_id().alias("id"))
+            .drop("first"),
             "set-classes",
         )
         suspects = scratch.written(_suspects(classes, percent, scratch), "suspects")
         with storage.Scratch(docs.sparkSession) as meeting:
-            held = texts.join(suspects, texts.doc_id == suspects.id).select("id", "text", "copies")
+            held = texts.join(suspects, ["doc_id", "text_hash"]).select("id", "text", "copies")
             columns = "id long, copies long, n_shingles long, sketch binary, shingles binary, signatures array<long>"
             held = meeting.written(held.mapInPandas(with_signatures, columns), "signatures")
             met = meeting.written(_meetings(held, meeting), "meetings")
-            close = _tiled(met, held.select("id", "n_shingles", "sketch"), meeting)
+            close = _tiled(met.join(held.select("id", "n_shingles", "sketch"), "id"), met, meeting)
             close = close.applyInPandas(in_tiles(_may_be_similar), "id long, leader long").distinct()
             met = meeting.written(close, "close-meetings")
             leaders = met.groupBy("id").agg(F.collect_set("leader").alias("leaders"))
-            links = _tiled(met, held.select("id", "copies", "shingles").join(leaders, "id"), meeting)
+            leading = held.select(F.col("id").alias("leader"), F.col("shingles").alias("of_leader"))
+            sets_met = met.join(held.select("id", "copies", "n_shingles", "shingles"), "id").join(leading, "leader")
+            columns = "id long, leader long, copies long, n_shingles long, difference binary"
+            apart = meeting.written(sets_met.mapInPandas(_differences, columns), "differences")
+            links = _tiled(apart.join(leaders, "id"), apart, meeting)
             links = links.applyInPandas(in_tiles(_links), "id long, root long, links long")
             links = scratch.written(links, "set-links")
         found = components(links.selectExpr("id as a", "root as b"))
@@ -239,26 +267,30 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         named = classes.join(found, "id", "left").join(linked, "id", "left").select(
             "set1",
             "set2",
+            "doc_id",
             F.coalesce("component", "id").alias("component"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
         )
-        result = sets.join(scratch.written(named, "set-components"), ["set1", "set2"], "left").select(
+        named = scratch.written(named, "set-components")
+        smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+        result = sets.join(named.drop("doc_id").join(smallest, "component"), ["set1", "set2"], "left").select(
             "doc_id",
             "n_shingles",
-            F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
+            F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
             F.coalesce("links", F.lit(0)).alias("n_links"),
+            "text_hash",
         )
         return storage.written(result, "jaccard-classes")
 
 
 def _suspects(classes: DataFrame, percent: int, scratch: storage.Scratch) -> DataFrame:
-    """The classes (id, copies) that have enough of their lowest hashes in common with others to resemble one."""
+    """The classes (id, doc_id, text_hash, copies) that have enough of their lowest hashes in common with others to resemble one."""
     lowest = classes.select("id", "n_shingles", F.explode("lowest").alias("hash"))
     common = scratch.written(lowest.groupBy("hash").count().where("count > 1").select("hash"), "common-hashes")
     shared = lowest.join(common, "hash").groupBy("id", "n_shingles").count()
     # sets that share fewer than four can't be similar without being equal
     suspects = shared.where(f"count >= greatest(4, least({_LEAST_SHARED}, {percent} * n_shingles div 100))")
-    return suspects.select("id").distinct().join(classes.groupBy("id").agg(F.sum("copies").alias("copies")), "id")
+    return classes.select("id", "doc_id", "text_hash", "copies").join(suspects.select("id"), "id")
 
 
 def _meetings(held: DataFrame, scratch: storage.Scratch) -> DataFrame:
@@ -269,8 +301,8 @@ def _meetings(held: DataFrame, scratch: storage.Scratch) -> DataFrame:
     return signed_ids.join(shared, "signature").select("id", "leader").distinct()
 
 
-def _tiled(met: DataFrame, members: DataFrame, scratch: storage.Scratch) -> GroupedData:
-    """``members`` at each leader they meet at, grouped so that a group holds whole tiles (leader, i, j).
+def _tiled(members: DataFrame, met: DataFrame, scratch: storage.Scratch) -> GroupedData:
+    """``members`` of the leaders in ``met`` (id, leader), grouped so that a group holds whole tiles (leader, i, j).
 
     The followers of a leader are dealt to sides, and each two sides meet in a
     tile, so that no comparison takes more than a few however many there are.
@@ -279,8 +311,7 @@ def _tiled(met: DataFrame, members: DataFrame, scratch: storage.Scratch) -> Grou
     tiles = scratch.written(tiles, "leader-tiles")
     placed_rows = tiles.agg(F.sum(F.col("n") * F.col("tiles"))).first()[0] or 0  # each follower is in all tiles of its side
     placed = (
-        met.join(tiles.drop("n"), "leader")
-        .join(members, "id")
+        members.join(tiles.drop("n"), "leader")
         .withColumn("side", F.expr("int(pmod(xxhash64(id), tiles))"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumn("i", F.least("side", "other"))
@@ -292,9 +323,10 @@ def _tiled(met: DataFrame, members: DataFrame, scratch: storage.Scratch) -> Grou
 
 def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs``, with all columns, whose doc_id is the smallest of its component, or null."""
-    classes = jaccard_classes(docs, words, percent)
-    dropped = storage.written(classes.where("component_id < doc_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    classes = jaccard_classes(docs, words, percent).where("component_id < doc_id")
+    dropped = storage.written(classes.selectExpr("doc_id as copy", "text_hash as copy_hash").distinct(), "near-copies")
+    same = (docs["doc_id"] == dropped["copy"]) & (F.xxhash64(docs["text"]) == dropped["copy_hash"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,10 +118,19 @@ def test_copies_that_resemble_only_an_original_of_the_largest_id(spark):
     assert found[50].n_links == 50
 
 
+def test_texts_that_share_a_doc_id_are_told_apart(spark):
+    one, two, three = words(50), words(50), words(50)
+    rows = [(3, one), (7, one + " more"), (7, two), (9, two + " more"), (9, three), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as copy", "2 as text_hash")
+    kept = jaccard_join.without_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {rows[0], rows[2], rows[4], rows[5]}
+
+
 def test_comparisons_stay_small_under_a_leader_of_many(spark):
     met = spark.range(20_000).selectExpr("id", "0L as leader")
     with storage.Scratch(spark) as scratch:
-        groups = jaccard_join._tiled(met, met.select("id"), scratch).count()
+        groups = jaccard_join._tiled(met, met, scratch).count()
         assert groups.agg(F.sum("count"), F.max("count") < 10_000).first() == (20_000 * 40, True)
 
 
@@ -203,6 +212,15 @@ def test_packing_fills_up_long_texts_with_short_ones_of_other_partitions(spark):
     assert pieces.agg(F.sum("length"), F.countDistinct("sequence_id")).first() == (300 * 52, 300)
 
 
+def test_packing_depends_neither_on_partitions_nor_on_how_many_sequences_are_carried(spark):
+    sizes = spark.range(2000).selectExpr("id as doc_id", "trim(repeat('a ', element_at(array(1, 30, 55, 55, 60, 70), 1 + int(hash(id) & 3)))) as text")
+    counts = {
+        packing.pack_documents(sizes.repartition(parts), capacity=100, carry=carry, window=150).select("sequence_id").distinct().count()
+        for parts, carry in [(1, 20), (60, 20), (1, 10**9)]
+    }
+    assert len(counts) == 1
+
+
 def test_licence_notices(spark):
     texts = {
         1: "Intro. This work is licensed under the GNU General Public License, version 3.",
