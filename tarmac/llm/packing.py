@@ -58,7 +58,7 @@ def pack_documents(
     full: float = 0.995,
     fan_in: int = 8,
     carry: int = 50_000,
-    window: int = 500_000,
+    window: int = 100_000,
 ) -> DataFrame:
     """Cut every whole text's ids (and an end id of 0) into pieces of at most ``capacity``; give each piece its place.
 
@@ -69,7 +69,7 @@ def pack_documents(
     a packed group only one can be half empty, and where it fits into any other
     it fits into the emptiest. So no two sequences of the result fit into one,
     if ``carry`` is above ``fan_in``. ``window`` is the number of pieces that a
-    group has at most, on average.
+    group has at most, on average; the partitions of ``docs`` don't matter.
 
     A null text is empty, so its document is one piece of length 1. Every row
     counts: repeated rows are packed as often as they occur. Other columns are
@@ -116,8 +116,7 @@ def pack_documents(
 
     with storage.Scratch(docs.sparkSession) as scratch:
         rows = scratch.written(docs.select("doc_id", "text").mapInPandas(cut, f"{_PIECE}, row long"), "cut-pieces")
-        last, n = rows.agg(F.max("row"), F.count("*")).first()
-        groups = max(1 + ((last or 0) >> 40), -(-n // window))
+        groups = max(1, -(-rows.count() // window))
         dealt = rows.withColumn("part", F.expr(f"pmod(xxhash64(row), {groups})")).drop("row")
         pieces = storage.written(dealt.groupBy("part").applyInArrow(packed_pieces, f"{_PIECE}, {_PLACE}"), "pieces")
     items = pieces.where("offset = 0 and goes_on").select(
