@@ -12,8 +12,8 @@ work. So each set first shows its lowest hashes: two sets of Jaccard similarity
 0.8 have six of the lowest 32 in common but for one pair in 10**14. Only sets
 that share so many with others get signatures, and of those that share a
 signature only sets with so many in common with one another are compared whole.
-For that, each travels as its difference from the first one with the signature,
-which is small among near copies.
+Where a signature has very many, each travels as its difference from the first
+one, which is small among near copies.
 """
 
 from __future__ import annotations
@@ -175,11 +175,11 @@ def _links(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
 
 
 def _differences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each set as the shingles that either it or its leader's set has, but not both."""
+    """Each set as the shingles that either it or its leader's set has, but not both; without one, as it is."""
     for batch in batches:
         pairs = zip(batch.shingles, batch.of_leader)
-        apart = [np.setxor1d(np.frombuffer(a, _U), np.frombuffer(b, _U), assume_unique=True).tobytes() for a, b in pairs]
-        yield batch[["id", "leader", "copies", "n_shingles"]].assign(difference=apart)
+        apart = [a if b is None else np.setxor1d(np.frombuffer(a, _U), np.frombuffer(b, _U), True).tobytes() for a, b in pairs]
+        yield batch.drop(columns=["shingles", "of_leader"]).assign(difference=apart)
 
 
 def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -247,7 +247,8 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         )
         suspects = scratch.written(_suspects(classes, percent, scratch), "suspects")
         with storage.Scratch(docs.sparkSession) as meeting:
-            held = texts.join(suspects, ["doc_id", "text_hash"]).select("id", "text", "copies")
+            # suspects grow with the corpus, so they are never broadcast
+            held = texts.join(suspects.hint("merge"), ["doc_id", "text_hash"]).select("id", "text", "copies")
             columns = "id long, copies long, n_shingles long, sketch binary, shingles binary, signatures array<long>"
             held = meeting.written(held.mapInPandas(with_signatures, columns), "signatures")
             met = meeting.written(_meetings(held, meeting), "meetings")
@@ -255,11 +256,12 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             close = close.applyInPandas(in_tiles(_may_be_similar), "id long, leader long").distinct()
             met = meeting.written(close, "close-meetings")
             leaders = met.groupBy("id").agg(F.collect_set("leader").alias("leaders"))
-            leading = held.select(F.col("id").alias("leader"), F.col("shingles").alias("of_leader"))
-            sets_met = met.join(held.select("id", "copies", "n_shingles", "shingles"), "id").join(leading, "leader")
-            columns = "id long, leader long, copies long, n_shingles long, difference binary"
-            apart = meeting.written(sets_met.mapInPandas(_differences, columns), "differences")
-            links = _tiled(apart.join(leaders, "id"), apart, meeting)
+            hot = met.groupBy("leader").count().where(F.col("count") > _TILE).select("leader")
+            leading = hot.join(held, hot.leader == held.id).select("leader", F.col("shingles").alias("of_leader"))
+            compared = met.join(held.select("id", "copies", "n_shingles", "shingles"), "id").join(leaders, "id")
+            columns = "id long, leader long, copies long, n_shingles long, leaders array<long>, difference binary"
+            compared = compared.join(leading, "leader", "left").mapInPandas(_differences, columns)
+            links = _tiled(compared, met, meeting)
             links = links.applyInPandas(in_tiles(_links), "id long, root long, links long")
             links = scratch.written(links, "set-links")
         found = components(links.selectExpr("id as a", "root as b"))

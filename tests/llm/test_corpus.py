@@ -108,7 +108,9 @@ def test_jaccard_classes(docs, none, size, percent):
     assert jaccard_join.jaccard_classes(none).count() == 0
 
 
-def test_copies_that_resemble_only_an_original_of_the_largest_id(spark):
+@pytest.mark.parametrize("tile", [512, 8])
+def test_copies_that_resemble_only_an_original_of_the_largest_id(spark, monkeypatch, tile):
+    monkeypatch.setattr(jaccard_join, "_TILE", tile)
     # made-up copies, each with three words of its own; 0.91 like the original, 0.83 like one another
     original = [f"w{i}" for i in range(202)]
     copies = [[f"new{c}" if i in (c + 5, c + 70, c + 135) else w for i, w in enumerate(original)] for c in range(50)]
