@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 from tarmac.functions.clock import planned_speed as speed_expr
-from tarmac.operators import encoding, models, selection, tuning
+from tarmac.operators import encoding, models, moments, selection, tuning
 from tarmac.plans import presets
 from tarmac.sources import storage
 from tarmac.sources.landing import load_flights
@@ -294,41 +294,47 @@ def _grid_value(pm: dict, name: str):
     return None
 
 
-def tune_linear(train: DataFrame, folds: int, fold_col: str = "fold") -> tuning.CvResult:
-    est = models.linear()
-    grid = _linear_grid(est)
-    keys = [(_grid_value(g, "regParam"), _grid_value(g, "elasticNetParam")) for g in grid]
-    return tuning.cross_validate(train, est, grid, folds, fold_col, order_keys=keys, standardised_reg=True)
+LINEAR_SETTINGS = [(reg, l1_ratio) for reg in LINEAR_GRID["reg"] for l1_ratio in LINEAR_GRID["l1_ratio"]]
+
+
+def tune_linear(train: DataFrame, folds: int, spec: presets.FeatureSpec = presets.FINAL) -> tuple:
+    """Cross-validated RMSE of each of ``LINEAR_SETTINGS``, the best one's index and its model of all rows.
+
+    ``train`` has the preset's fields and a fold per row. One pass over it
+    serves all fits.
+    """
+    by_fold = moments.moments_by(train.where(F.col("fold") < folds), spec.numeric, spec.categorical, ["fold"])
+    scores = moments.cross_validated_rmse(by_fold, LINEAR_SETTINGS)
+    best = tuning.pick_best(scores, LINEAR_SETTINGS)
+    return scores, best, moments.fit_linear(moments.total(by_fold.values()), *LINEAR_SETTINGS[best])
+
+
+def _final_folds(spark: SparkSession, data_dir: str, folds: int, seed: int) -> DataFrame:
+    rows = presets.clean_rows(load_flights(spark, data_dir), presets.FINAL).rows
+    return tuning.assign_folds(rows, KEY, folds, seed)
 
 
 def _with_folds(enc: presets.Encoded, folds: int, seed: int) -> DataFrame:
-    return tuning.assign_folds(enc.rows.select(*KEY, "features", "label"), KEY, folds, seed)
+    fields = dict.fromkeys([*enc.prepared.numeric, *enc.prepared.spec.categorical])
+    return tuning.assign_folds(enc.rows.select(*KEY, "features", "label", *fields), KEY, folds, seed)
 
 
-def tune_linear_delay_model(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = 42) -> DataFrame:
+def tune_linear_delay_model(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = 42,
+                            model_dir: str | None = None) -> DataFrame:
     """Cross-validated RMSE of the linear model over reg x l1_ratio (12 points); the best marked.
 
-    The best setting is refitted on all rows; ``tune_linear_best_weights``
-    returns its weights.
+    The best setting is fitted again on all rows, and its weights are stored in
+    ``model_dir``, by default a fresh shared folder.
     """
-    enc = _encoded(spark, data_dir, presets.FINAL)
-    res = tune_linear(_with_folds(enc, folds, seed), folds)
-    return _linear_cv_frame(spark, res)
-
-
-def _linear_cv_frame(spark, res: tuning.CvResult) -> DataFrame:
-    rows = [
-        (float(_grid_value(g, "regParam")), float(_grid_value(g, "elasticNetParam")), s, i == res.best_index)
-        for i, (g, s) in enumerate(zip(res.grid, res.cv_rmse))
-    ]
+    scores, best, model = tune_linear(_final_folds(spark, data_dir, folds, seed), folds)
+    model.save(spark, model_dir or storage.fresh_folder(spark, "linear-weights"))
+    rows = [(*setting, s, i == best) for i, (setting, s) in enumerate(zip(LINEAR_SETTINGS, scores))]
     return spark.createDataFrame(rows, "reg double, l1_ratio double, cv_rmse double, is_best boolean")
 
 
 def tune_linear_best_weights(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = 42) -> DataFrame:
     """Weights of the best cross-validated linear setting, refitted on all final preset rows."""
-    enc = _encoded(spark, data_dir, presets.FINAL)
-    res = tune_linear(_with_folds(enc, folds, seed), folds)
-    return models.weights_frame(spark, res.best_model, enc.slot_names())
+    return tune_linear(_final_folds(spark, data_dir, folds, seed), folds)[2].frame(spark)
 
 
 def tune_glm(train: DataFrame, folds: int, fold_col: str = "fold") -> tuning.CvResult:
@@ -392,15 +398,13 @@ def compare_models(train: DataFrame, folds: int, families=("linear", "tree", "fo
     try:
         for fam in families:
             if fam == "linear":
-                res = tune_linear(data, folds)
-                g = res.grid[res.best_index]
-                params = tuning.format_params({
-                    "reg": float(_grid_value(g, "regParam")), "l1_ratio": float(_grid_value(g, "elasticNetParam"))
-                })
+                scores, best, _ = tune_linear(data, folds)
+                params = tuning.format_params(dict(zip(("reg", "l1_ratio"), LINEAR_SETTINGS[best])))
+                out.append((fam, params, scores[best]))
             else:
                 res = tune_tree_family(data, fam, folds, seed)
                 params = tuning.format_params({"max_bins": int(_grid_value(res.grid[res.best_index], "maxBins"))})
-            out.append((fam, params, res.cv_rmse[res.best_index]))
+                out.append((fam, params, res.cv_rmse[res.best_index]))
     finally:
         data.unpersist()
     return out

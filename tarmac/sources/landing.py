@@ -82,11 +82,12 @@ def stack_as_text(current: DataFrame, legacy: DataFrame) -> DataFrame:
     return cur.unionByName(leg)
 
 
-def type_fields(df: DataFrame, int_typed=()) -> DataFrame:
+def type_fields(df: DataFrame, int_typed=(), keep=LANDING_COLUMNS) -> DataFrame:
     """Parse the 24 integer fields of landed text; text fields stay exactly as given.
 
     ``int_typed`` names fields already stored as int, which keep their values.
-    A text field equal to the missing token becomes null.
+    A text field equal to the missing token becomes null. The columns in
+    ``keep`` stay as they are.
     """
     out = []
     for f in FIELDS:
@@ -94,7 +95,7 @@ def type_fields(df: DataFrame, int_typed=()) -> DataFrame:
             out.append((F.col(f).cast("int") if f in int_typed else parse_int(f)).alias(f))
         else:
             out.append(F.when(F.col(f) != F.lit(MISSING_TOKEN), F.col(f)).alias(f))
-    return df.select(*LANDING_COLUMNS, *out)
+    return df.select(*keep, *out)
 
 
 def typed_lines(current: DataFrame, legacy: DataFrame) -> DataFrame:
