@@ -79,9 +79,12 @@ def feature_slot_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- linear, GLM and tree fits ----
 
-def fit_linear_weights(enc: presets.Encoded, reg: float = 0.1, l1_ratio: float = 0.0) -> DataFrame:
-    model = models.fit_linear(enc.rows, reg, l1_ratio)
-    return models.weights_frame(enc.rows.sparkSession, model, enc.slot_names())
+def _final_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return presets.clean_rows(load_flights(spark, data_dir), presets.FINAL).rows
+
+
+def _moments(rows: DataFrame) -> moments.Moments:
+    return moments.total(moments.moments_by(rows, presets.FINAL.numeric, presets.FINAL.categorical).values())
 
 
 def linear_delay_coefficients(spark: SparkSession, data_dir: str, reg: float = 0.1,
@@ -89,25 +92,23 @@ def linear_delay_coefficients(spark: SparkSession, data_dir: str, reg: float = 0
     """Weights of the penalised linear delay model on the final preset, with the intercept as slot -1."""
     if reg < 0 or not 0 <= l1_ratio <= 1:
         raise ValueError("reg must be >= 0 and l1_ratio in [0, 1]")
-    return fit_linear_weights(_encoded(spark, data_dir, presets.FINAL), reg, l1_ratio)
-
-
-def _least_squares_predictions(enc: presets.Encoded) -> DataFrame:
-    model, sliced = models.least_squares(enc.rows, enc.slot_names())
-    return model.transform(sliced)
+    return moments.fit_linear(_moments(_final_rows(spark, data_dir)), reg, l1_ratio).frame(spark)
 
 
 def linear_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training RMSE, R squared and mean residual of unpenalised least squares on the final preset."""
-    enc = _encoded(spark, data_dir, presets.FINAL)
-    n_slots = len(enc.slot_names())
-    s = models.fit_summary(_least_squares_predictions(enc))
-    return s.select("n", F.lit(n_slots).cast("int").alias("n_slots"), "rmse", "r2", "mean_residual")
+    """Training RMSE, R squared (null for a constant label) and mean residual of least squares on the final preset."""
+    every = _moments(_final_rows(spark, data_dir))
+    model, mean = moments.fit_linear(every), moments.fit_linear(every.of_sources(()))
+    error, spread = model.squared_error(every), mean.squared_error(every.of_sources(()))
+    r2 = 1 - error / spread if spread else None
+    row = (every.n, len(every.slots), model.rmse(every), r2, -model.mean_error(every))
+    return spark.createDataFrame([row], "n long, n_slots int, rmse double, r2 double, mean_residual double")
 
 
 def linear_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per training flight: label, least-squares prediction and residual."""
-    pred = _least_squares_predictions(_encoded(spark, data_dir, presets.FINAL))
+    rows = _final_rows(spark, data_dir)
+    pred = rows.withColumn("prediction", moments.fit_linear(_moments(rows)).prediction())
     return pred.select(
         *KEY, "label", "prediction", (F.col("label") - F.col("prediction")).alias("residual")
     )
@@ -310,8 +311,7 @@ def tune_linear(train: DataFrame, folds: int, spec: presets.FeatureSpec = preset
 
 
 def _final_folds(spark: SparkSession, data_dir: str, folds: int, seed: int) -> DataFrame:
-    rows = presets.clean_rows(load_flights(spark, data_dir), presets.FINAL).rows
-    return tuning.assign_folds(rows, KEY, folds, seed)
+    return tuning.assign_folds(_final_rows(spark, data_dir), KEY, folds, seed)
 
 
 def _with_folds(enc: presets.Encoded, folds: int, seed: int) -> DataFrame:
