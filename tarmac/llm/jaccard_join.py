@@ -12,8 +12,6 @@ work. So each set first shows its lowest hashes: two sets of Jaccard similarity
 0.8 have six of the lowest 32 in common but for one pair in 10**14. Only sets
 that share so many with others get signatures, and of those that share a
 signature only sets with so many in common with one another are compared whole.
-Where a signature has very many, each travels as its difference from the first
-one, which is small among near copies.
 """
 
 from __future__ import annotations
@@ -153,11 +151,10 @@ def _links(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
 
     Pairs that also meet under a smaller leader are counted there.
     """
-    differences = [np.frombuffer(d, _U) for d in tile.difference]
-    ids, sizes, apart = tile.id.to_numpy(), tile.n_shingles.to_numpy(), np.array([len(d) for d in differences])
-    only_one = apart[:, None] + apart - 2 * _common(differences)  # of the shingles, only one set of the pair has these
-    both = (sizes[:, None] + sizes - only_one) // 2
-    linked = 100 * both >= percent * (both + only_one)
+    sets = [np.frombuffer(s, _U) for s in tile.shingles]
+    ids, sizes = tile.id.to_numpy(), np.array([len(s) for s in sets])
+    common = _common(sets)
+    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
     side, (one, other) = tile.side.to_numpy(), tile[["i", "j"]].iloc[0]
     if one != other:
         linked &= side[:, None] != side
@@ -174,14 +171,6 @@ def _links(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"id": ids, "root": root, "links": linked @ tile.copies.to_numpy()})
 
 
-def _differences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each set as the shingles that either it or its leader's set has, but not both; without one, as it is."""
-    for batch in batches:
-        pairs = zip(batch.shingles, batch.of_leader)
-        apart = [a if b is None else np.setxor1d(np.frombuffer(a, _U), np.frombuffer(b, _U), True).tobytes() for a, b in pairs]
-        yield batch.drop(columns=["shingles", "of_leader"]).assign(difference=apart)
-
-
 def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -256,11 +245,7 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             close = close.applyInPandas(in_tiles(_may_be_similar), "id long, leader long").distinct()
             met = meeting.written(close, "close-meetings")
             leaders = met.groupBy("id").agg(F.collect_set("leader").alias("leaders"))
-            hot = met.groupBy("leader").count().where(F.col("count") > _TILE).select("leader")
-            leading = hot.join(held, hot.leader == held.id).select("leader", F.col("shingles").alias("of_leader"))
-            compared = met.join(held.select("id", "copies", "n_shingles", "shingles"), "id").join(leaders, "id")
-            columns = "id long, leader long, copies long, n_shingles long, leaders array<long>, difference binary"
-            compared = compared.join(leading, "leader", "left").mapInPandas(_differences, columns)
+            compared = held.select("id", "copies", "shingles").join(leaders, "id").join(met, "id")
             links = _tiled(compared, met, meeting)
             links = links.applyInPandas(in_tiles(_links), "id long, root long, links long")
             links = scratch.written(links, "set-links")
