@@ -2,10 +2,11 @@
 
 Sets fall into bands of similar size. The size limit of a band and the wanted
 similarity bound in how many shingles two of its sets can differ. The domain of
-shingles is cut into so many groups that two similar sets differ by one shingle
-at most in some of them. A group has three partitions, and what a set holds in
-each two of these is a signature of it, so those sets share one. Documents that
-share a signature are compared exactly.
+shingles is cut into more partitions than that, so two similar sets agree fully
+in at least one of them, and what a set holds in a partition is a signature of
+it. (Signatures of several partitions each would tell more apart, but there would
+be half as many again to exchange.) Documents that share a signature are compared
+exactly.
 
 Most documents resemble no other, and their signatures would be most of the
 work. So each set first shows its lowest hashes: two sets of Jaccard similarity
@@ -33,7 +34,6 @@ from tarmac.sources import storage
 _U = np.uint64
 _LOWEST, _LEAST_SHARED = 32, 6
 _TILE = 512  # documents that meet in one comparison, from either side
-_PARTS = 3  # partitions of a group; a signature leaves out one of them
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -57,50 +57,41 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
 
 @lru_cache
 def _bands(percent: int) -> tuple[list[int], list[tuple[int, int]]]:
-    """Lowest set size of each band; its number of groups, and in how many of them a usual set has an empty signature."""
-    lows, groups = [percent // (100 - percent)], []
+    """Lowest set size of each band; its number of partitions and how many of them may be empty in a usual set."""
+    lows, partitions = [percent // (100 - percent)], []
     while lows[-1] < 1 << 32:
         low = lows[-1]
         lows.append(max(low + 1, low * 5 // 4))
         differing = 2 * (lows[-1] - 1) * (100 - percent) // (100 + percent)
         empty = 0
         for _ in range(20):
-            count = differing // 2 + 1 + empty
-            expected = count * min(1, _PARTS * exp(-low / count * (_PARTS - 1) / _PARTS))
+            expected = (differing + 1 + empty) * exp(-low / (differing + 1 + empty))
             empty = max(empty, int(expected + 4 * sqrt(expected)) + 1)
-        groups.append((differing // 2 + 1 + empty, empty))
-    return lows, groups
+        partitions.append((differing + 1 + empty, empty))
+    return lows, partitions
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of a set. Different sets of at least ``percent`` Jaccard similarity share one of them or more.
 
-    A similar pair differs by two shingles or more in half as many groups as it
-    has different shingles. It shares a signature in each of the others, which are
-    more than may have an empty one. So empty signatures only count for the rare
-    sets with more of them than that.
+    A similar pair agrees in more partitions than may be empty, so empty ones
+    only count for the rare sets with more of them than that.
     """
     n = len(shingles)
-    lows, groups = _bands(percent)
+    lows, partitions = _bands(percent)
     band = bisect_right(lows, n) - 1
     found = []
     for b in (band, band + 1):
         if b < 0 or (b > band and n * 100 // percent < lows[b]):
             continue
-        count, may_be_empty = groups[b]
-        parts = count * _PARTS
-        at = ((shingles >> _U(32)) * _U(parts) >> _U(32)).astype(np.int64)
+        count, may_be_empty = partitions[b]
+        at = ((shingles >> _U(32)) * _U(count) >> _U(32)).astype(np.int64)
         values = _mixed(shingles)
-
-        def without_each(weights: np.ndarray | None) -> np.ndarray:
-            sums = np.bincount(at, weights, parts).reshape(count, _PARTS)
-            return (sums.sum(1, keepdims=True) - sums).astype(_U)
-
-        high, low = without_each((values >> _U(32)).astype(float)), without_each((values & _U(0xFFFFFFFF)).astype(float))
-        places = np.arange(parts, dtype=_U).reshape(count, _PARTS)
-        names = _mixed((high << _U(32)) + low + _mixed(places + _U(b << 40)))
-        filled = without_each(None) > 0
-        found.append(names[filled] if (~filled).any(1).sum() <= may_be_empty else names.ravel())
+        high = np.bincount(at, (values >> _U(32)).astype(float), count).astype(_U)
+        low = np.bincount(at, (values & _U(0xFFFFFFFF)).astype(float), count).astype(_U)
+        names = _mixed((high << _U(32)) + low + _mixed(np.arange(count, dtype=_U) + _U(b << 40)))
+        filled = np.bincount(at, minlength=count) > 0
+        found.append(names[filled] if count - filled.sum() <= may_be_empty else names)
     return np.concatenate(found) if found else np.empty(0, _U)
 
 
