@@ -519,7 +519,8 @@ def compare_feature_sets(spark: SparkSession, data_dir: str, folds: int = 10, se
                 n_rows = df.count()
                 results.append((name, int(n_rows), int(width), _cv_linear_fixed(df, folds)))
             finally:
-                df.unpersist()
+                if df is not base:  # which the other variants are made from
+                    df.unpersist()
     finally:
         base.unpersist()
     return spark.createDataFrame(results, "variant string, n_rows bigint, n_slots int, cv_rmse double")

@@ -255,3 +255,12 @@ def test_holdout_search_saves_the_refitted_model(spark, small_dir, tmp_path):
     best = min(scores, key=lambda r: (r.validation_rmse, r.reg, r.l1_ratio))
     assert len(scores) == 12 and [r for r in scores if r.is_best] == [best]
     assert LinearRegressionModel.load(str(tmp_path / "model")).numFeatures > 5
+
+
+def test_feature_sets_of_equal_span_have_equal_errors(spark, small_dir):
+    found = {r.variant: r for r in M.compare_feature_sets(spark, small_dir, folds=2).collect()}
+    tuned = M.tune_linear_delay_model(spark, small_dir, folds=2).where("reg = 0.1 and l1_ratio = 0").first()
+    assert found["final"].cv_rmse == pytest.approx(tuned.cv_rmse, rel=1e-6)
+    assert found["scaled"].cv_rmse == pytest.approx(found["final"].cv_rmse, rel=1e-6)
+    assert (found["no_onehot"].n_slots, found["pca"].n_slots) == (5, 5)
+    assert found["with_speed"].n_slots == found["final"].n_slots + 1 and found["with_speed"].n_rows <= found["final"].n_rows
