@@ -24,7 +24,7 @@ from math import exp, sqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -119,7 +119,7 @@ def _may_be_similar(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
     """The sets under one leader whose size and lowest hashes allow them to resemble another one there."""
     sizes = tile.n_shingles.to_numpy()
     least = np.clip(percent * sizes // 100, 4, _LEAST_SHARED)
-    close = _common([np.frombuffer(s, np.uint32) for s in tile.sketch]) >= np.minimum(least[:, None], least)
+    close = _common(list(tile.lowest)) >= np.minimum(least[:, None], least)
     close &= 100 * np.minimum(sizes[:, None], sizes) >= percent * np.maximum(sizes[:, None], sizes)
     np.fill_diagonal(close, False)
     return tile.loc[close.any(1), ["id", "leader"]]
@@ -187,29 +187,20 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                     "set1": np.array([a for a, _ in sums], _U).view(np.int64),
                     "set2": np.array([b for _, b in sums], _U).view(np.int64),
                     "lowest": [s[:_LOWEST].view(np.int64) for s in sets],
+                    "signatures": [signatures(s, percent).view(np.int64) for s in sets],
                 }
             )
 
-    def with_signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def with_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(t, words) for t in batch.text]
-            yield pd.DataFrame(
-                {
-                    "id": batch.id,
-                    "copies": batch.copies,
-                    "n_shingles": [len(s) for s in sets],
-                    "sketch": [s[:_LOWEST].astype(np.uint32).tobytes() for s in sets],
-                    "shingles": [s.tobytes() for s in sets],
-                    "signatures": [signatures(s, percent).view(np.int64) for s in sets],
-                }
-            )
+            yield batch.drop(columns="text").assign(shingles=[shingle_set(t, words).tobytes() for t in batch.text])
 
     def in_tiles(compare):
         return lambda group: pd.concat([compare(tile, percent) for _, tile in group.groupby(["leader", "i", "j"])])
 
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     with storage.Scratch(docs.sparkSession) as scratch:
-        columns = "doc_id long, text_hash long, n_shingles long, set1 long, set2 long, lowest array<long>"
+        columns = "doc_id long, text_hash long, n_shingles long, set1 long, set2 long, lowest array<long>, signatures array<long>"
         sets = scratch.written(texts.mapInPandas(signed, columns), "shingle-sets")
         # equal sets are one class from here on, with an id of its own and the text of its smallest doc_id
         classes = scratch.written(
@@ -227,18 +218,24 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         )
         suspects = scratch.written(_suspects(classes, percent, scratch), "suspects")
         with storage.Scratch(docs.sparkSession) as meeting:
-            # suspects grow with the corpus, so they are never broadcast
-            held = texts.join(suspects.hint("merge"), ["doc_id", "text_hash"]).select("id", "text", "copies")
-            columns = "id long, copies long, n_shingles long, sketch binary, shingles binary, signatures array<long>"
-            held = meeting.written(held.mapInPandas(with_signatures, columns), "signatures")
-            met = meeting.written(_meetings(held, meeting), "meetings")
-            close = _tiled(met.join(held.select("id", "n_shingles", "sketch"), "id"), met, meeting)
+            key = ["doc_id", "text_hash"]
+            held = sets.select(*key, "n_shingles", "lowest", "signatures").join(suspects, key).dropDuplicates(key)
+            held = meeting.written(held, "signatures")
+            placed, groups = _placed(_meetings(held, meeting), meeting)
+            close = placed.join(held.select("id", "n_shingles", "lowest"), "id").groupBy(groups)
             close = close.applyInPandas(in_tiles(_may_be_similar), "id long, leader long").distinct()
-            met = meeting.written(close, "close-meetings")
-            leaders = met.groupBy("id").agg(F.collect_set("leader").alias("leaders"))
-            compared = held.select("id", "copies", "shingles").join(leaders, "id").join(met, "id")
-            links = _tiled(compared, met, meeting)
-            links = links.applyInPandas(in_tiles(_links), "id long, root long, links long")
+            placed, groups = _placed(meeting.written(close, "close-meetings"), meeting)
+            # only ids have moved so far; each text is sent once to its places, and its set from there to the tiles
+            places = placed.groupBy("id").agg(
+                F.collect_list(F.struct("leader", "side", "i", "j")).alias("places"), F.collect_set("leader").alias("leaders")
+            )
+            places = meeting.written(suspects.join(places, "id"), "places")
+            # places grow with the corpus, so they are never broadcast
+            compared = texts.join(places.hint("merge"), key).dropDuplicates(key).select("id", "copies", "leaders", "places", "text")
+            place = "struct<leader:long,side:int,i:int,j:int>"
+            columns = f"id long, copies long, leaders array<long>, places array<{place}>, shingles binary"
+            compared = compared.mapInPandas(with_shingles, columns).select("id", "copies", "leaders", "shingles", F.inline("places"))
+            links = compared.groupBy(groups).applyInPandas(in_tiles(_links), "id long, root long, links long")
             links = scratch.written(links, "set-links")
         found = components(links.selectExpr("id as a", "root as b"))
         linked = links.groupBy("id").agg(F.sum("links").alias("links"))
@@ -279,8 +276,8 @@ def _meetings(held: DataFrame, scratch: storage.Scratch) -> DataFrame:
     return signed_ids.join(shared, "signature").select("id", "leader").distinct()
 
 
-def _tiled(members: DataFrame, met: DataFrame, scratch: storage.Scratch) -> GroupedData:
-    """``members`` of the leaders in ``met`` (id, leader), grouped so that a group holds whole tiles (leader, i, j).
+def _placed(met: DataFrame, scratch: storage.Scratch) -> tuple[DataFrame, Column]:
+    """The tiles (leader, i, j) in which each id of ``met`` (id, leader) is compared, and the groups that hold whole tiles.
 
     The followers of a leader are dealt to sides, and each two sides meet in a
     tile, so that no comparison takes more than a few however many there are.
@@ -289,14 +286,14 @@ def _tiled(members: DataFrame, met: DataFrame, scratch: storage.Scratch) -> Grou
     tiles = scratch.written(tiles, "leader-tiles")
     placed_rows = tiles.agg(F.sum(F.col("n") * F.col("tiles"))).first()[0] or 0  # each follower is in all tiles of its side
     placed = (
-        members.join(tiles.drop("n"), "leader")
+        met.join(tiles.drop("n"), "leader")
         .withColumn("side", F.expr("int(pmod(xxhash64(id), tiles))"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumn("i", F.least("side", "other"))
         .withColumn("j", F.greatest("side", "other"))
         .drop("other", "tiles")
     )
-    return placed.groupBy(F.expr(f"pmod(xxhash64(leader, i, j), {max(1, placed_rows // 1000)})").alias("group"))
+    return placed, F.expr(f"pmod(xxhash64(leader, i, j), {max(1, placed_rows // 1000)})").alias("group")
 
 
 def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -132,7 +132,8 @@ def test_texts_that_share_a_doc_id_are_told_apart(spark):
 def test_comparisons_stay_small_under_a_leader_of_many(spark):
     met = spark.range(20_000).selectExpr("id", "0L as leader")
     with storage.Scratch(spark) as scratch:
-        groups = jaccard_join._tiled(met, met, scratch).count()
+        placed, group = jaccard_join._placed(met, scratch)
+        groups = placed.groupBy(group).count()
         assert groups.agg(F.sum("count"), F.max("count") < 10_000).first() == (20_000 * 40, True)
 
 
