@@ -31,7 +31,7 @@ NOTICES = {
     "this is free and unencumbered software released into the public domain": "public-domain",
 }
 _WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
-_BLOCK = 48  # words; blocks overlap by half, so any notice of up to 24 words lies within one
+_STEP = 24  # words; blocks are twice as long, so any notice of up to so many words lies within one
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -56,19 +56,18 @@ def word_frequencies(docs: DataFrame, words: set[bytes]) -> dict[bytes, int]:
 class TemplateIndex:
     """Templates with their words in global order, found by their prefix words."""
 
-    def __init__(self, templates: list[tuple[str, float]], frequency: dict[bytes, int]):
-        """``templates``: text and the share of its different words that a block must hold."""
-        self.place = {}
-        words = {w for text, _ in templates for w in text_words(text)}
+    def __init__(self, templates: dict[int, tuple[str, float]], frequency: dict[bytes, int], step: int = _STEP):
+        """``templates``: text, of up to ``step`` words, and the share of its different words that a block must hold."""
+        self.step, self.place = step, {}
+        words = {w for text, _ in templates.values() for w in text_words(text)}
         for i, word in enumerate(sorted(words, key=lambda w: (frequency.get(w, 0), w))):
             self.place[word] = i
-        self.sets, self.need = [], []
+        self.sets, self.need = {}, {}
         self.by_prefix: dict[bytes, list[tuple[int, int]]] = {}
-        for t, (text, share) in enumerate(templates):
+        for t, (text, share) in templates.items():
             ordered = sorted(set(text_words(text)), key=self.place.__getitem__)
             need = max(1, -int(-share * len(ordered) // 1))
-            self.sets.append(frozenset(ordered))
-            self.need.append(need)
+            self.sets[t], self.need[t] = frozenset(ordered), need
             for i, word in enumerate(ordered[: len(ordered) - need + 1]):
                 self.by_prefix.setdefault(word, []).append((t, len(ordered) - i))
 
@@ -76,10 +75,9 @@ class TemplateIndex:
         """All (template, start of block, share of the template's words in it) that meet the template's threshold."""
         if self.by_prefix.keys().isdisjoint(words):
             return
-        half = _BLOCK // 2
-        starts = {i // half for i, w in enumerate(words) if w in self.by_prefix}
+        starts = {i // self.step for i, w in enumerate(words) if w in self.by_prefix}
         for b in sorted(starts | {s - 1 for s in starts if s}):
-            block = sorted({w for w in words[b * half : b * half + _BLOCK] if w in self.place}, key=self.place.__getitem__)
+            block = sorted({w for w in words[b * self.step : (b + 2) * self.step] if w in self.place}, key=self.place.__getitem__)
             held, done = frozenset(block), set()
             for i, word in enumerate(block):
                 for t, left in self.by_prefix.get(word, ()):
@@ -89,7 +87,7 @@ class TemplateIndex:
                     done.add(t)
                     common = len(held & self.sets[t])
                     if common >= self.need[t]:
-                        yield t, b * half, common / len(self.sets[t])
+                        yield t, b * self.step, common / len(self.sets[t])
 
 
 def scan_licences(
@@ -98,8 +96,8 @@ def scan_licences(
     """Find licence phrases and notices in every whole text.
 
     A notice matches a block of text that holds ``share`` of its different
-    words; a phrase needs all of them, next to each other. Templates have up to
-    24 words. A null text is empty; repeated rows are scanned each, other columns
+    words; a phrase needs all of them, next to each other. Blocks have 48 words, or
+    twice as many (four times, and so on) for templates of over 24. A null text is empty; repeated rows are scanned each, other columns
     are ignored. Returns doc_id, n_words and found: an array of label, exact
     (whether a phrase), start (word of the phrase or block, from 0) and share.
     """
@@ -108,19 +106,26 @@ def scan_licences(
     templates = [(p, 1.0) for p in phrases] + [(n, share) for n in notices]
     frequency = word_frequencies(docs, {w for text, _ in templates for w in text_words(text)})
 
+    by_step: dict[int, dict[int, tuple[str, float]]] = {}
+    for t, template in enumerate(templates):
+        step = _STEP
+        while step < len(text_words(template[0])):
+            step *= 2
+        by_step.setdefault(step, {})[t] = template
+
     def scanned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = TemplateIndex(templates, frequency)
+        indexes = [TemplateIndex(group, frequency, step) for step, group in by_step.items()]
         for batch in batches:
             counts, found = [], []
             for text in batch.text:
                 words = text_words(text)
                 here = set()
-                for t, start, common in index.matches(words):
+                for step, (t, start, common) in ((i.step, m) for i in indexes for m in i.matches(words)):
                     if t >= len(exact):
                         here.add((labels[t], False, start, common))
                         continue
                     n = len(exact[t])
-                    places = range(start, min(start + _BLOCK, len(words) - n + 1))
+                    places = range(start, min(start + 2 * step, len(words) - n + 1))
                     here.update((labels[t], True, i, 1.0) for i in places if words[i : i + n] == exact[t])
                 counts.append(len(words))
                 found.append([dict(zip(("label", "exact", "start", "share"), m)) for m in sorted(here)])

@@ -126,20 +126,27 @@ class WarcReader(DataSourceReader):
             yield self._batch(rows)
 
     def _records(self, stream) -> Iterator[dict]:
-        while stream.readline().startswith(b"WARC/"):
+        """Records one after the other, with any number of blank lines between them; other lines there are an error."""
+        while line := stream.readline():
+            if not line.strip():
+                continue
+            if not line.startswith(b"WARC/"):
+                raise ValueError(f"expected a WARC record, found {line[:80]!r}")
             headers = {}
             while line := stream.readline().rstrip(b"\r\n"):
                 name, _, value = line.partition(b":")
-                headers[name.decode().lower()] = value.strip().decode()
+                headers[name.decode("utf-8", "replace").lower()] = value.strip().decode("utf-8", "replace")
             row = {c: headers.get(h.lower()) for c, h in _HEADERS.items()}
             size = int(headers["content-length"])
             if all(row[c] in values for c, values in self.wanted.items()):
                 if "payload" in self.columns:
-                    row["payload"] = stream.read(size).partition(_END)[2]
-                    size = 0
+                    block, size = stream.read(size), 0
+                    usual = "application/http" if row["record_type"] in ("request", "response") else ""
+                    is_http = headers.get("content-type", usual).lower().startswith("application/http")
+                    row["payload"] = block.partition(_END)[2] if is_http else block
                 row["payload_bytes"] = int(row["payload_bytes"]) if row["payload_bytes"] else None
                 yield row
-            stream.seek(size + len(_END), 1)
+            stream.seek(size, 1)
 
     def _batch(self, rows: list[dict]) -> pa.RecordBatch:
         kinds = {"payload": pa.binary(), "payload_bytes": pa.int64()}
@@ -163,7 +170,11 @@ class WarcSource(DataSource):
 
 
 def read_warc(spark: SparkSession, path: str, columns: str | None = None) -> DataFrame:
-    """The records of all archives in ``path``; ``columns`` (a schema) names those to read, all by default."""
+    """The records of all archives in ``path``; ``columns`` (a schema) names those to read, all by default.
+
+    The payload of an HTTP record is its body, that of any other the whole
+    block. Turns on the session's filter pushdown for Python data sources.
+    """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
     reader = spark.read.format("warc")

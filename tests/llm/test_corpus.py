@@ -238,6 +238,16 @@ def test_licence_notices(spark):
     assert [(m.start, m.exact) for m in found[2].found] == [(0, True), (3, True)]
 
 
+@pytest.mark.parametrize("length", [24, 25, 60, 200])
+def test_notices_and_phrases_of_any_length_are_found(spark, length):
+    notice = " ".join(f"term{i}" for i in range(length))
+    texts = [(i, f"{'x ' * i}{notice}{' y' * 30}") for i in (0, 23, 47, 301)]
+    docs = spark.createDataFrame([*texts, (9, notice[: len(notice) // 2])], "doc_id long, text string")
+    found = by_id(licences.scan_licences(docs, {notice: "phrase"}, {notice: "notice"}, share=1.0))
+    assert {i: {m.label for m in r.found} for i, r in found.items()} == {i: {"phrase", "notice"} for i, _ in texts} | {9: set()}
+    assert all([m.start for m in found[i].found if m.exact] == [i] for i, _ in texts)
+
+
 def test_toxicity_on_held_out_rows(spark, none):
     # made-up insults, for the test only
     rows = [(i, words(50) + (" you grobnik worthless" * 3 if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(600)]
@@ -281,3 +291,18 @@ def test_warc_reads_uncompressed_archives(spark, tmp_path):
     got = warc.read_warc(spark, str(tmp_path)).collect()
     assert [(r.record_id, bytes(r.payload)) for r in got] == [("<1>", b"abc"), ("<2>", b"abc")]
     assert warc.read_warc(spark, str(tmp_path), "record_id string").where("record_id = '<2>'").count() == 1
+
+
+def test_warc_reads_records_of_other_kinds_and_stray_blank_lines(spark, tmp_path):
+    # a made-up archive: text and metadata blocks are no HTTP messages, and blank lines stand between records
+    kinds = [("resource", "text/plain", "hello"), ("metadata", "text/plain", "a\r\n\r\nb"), ("warcinfo", "application/warc-fields", "")]
+    kinds += [("response", "application/http; msgtype=response", "HTTP/1.1 200 OK\r\n\r\nbody")]
+    record = "WARC/1.0\r\nWARC-Type: {}\r\nContent-Type: {}\r\nContent-Length: {}\r\n\r\n{}\r\n\r\n"
+    (tmp_path / "a.warc").write_text("\r\n".join(record.format(k, t, len(b), b) for k, t, b in kinds), newline="")
+    got = [(r.record_type, bytes(r.payload).decode()) for r in warc.read_warc(spark, str(tmp_path)).collect()]
+    assert got == [("resource", "hello"), ("metadata", "a\r\n\r\nb"), ("warcinfo", ""), ("response", "body")]
+    headers_only = warc.read_warc(spark, str(tmp_path), "record_type string").where("record_type = 'metadata'")
+    assert headers_only.count() == 1
+    (tmp_path / "b.warc").write_text("no archive")
+    with pytest.raises(Exception, match="expected a WARC record"):
+        warc.read_warc(spark, str(tmp_path)).collect()
