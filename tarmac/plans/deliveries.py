@@ -1,7 +1,8 @@
 """Jobs over the landing zone: typed ingest, stacking, delivery checks and data quality.
 
 Every function taking ``(spark, data_dir)`` reads the landed tables from
-``data_dir`` and returns a lazy DataFrame; writers take an output folder.
+``data_dir`` and returns a DataFrame. Jobs whose result is a table for others
+write it to ``out_dir``, or a fresh shared folder, and return it as read from there.
 """
 
 from __future__ import annotations
@@ -12,14 +13,15 @@ from pyspark.sql import functions as F
 from tarmac.functions.parsing import fraction_truncated, integer_text_ok, parse_int
 from tarmac.schema import FIELDS, INT_FIELDS, LANDING_COLUMNS, LEGACY_INT_FIELDS
 from tarmac.sources import landing as L
+from tarmac.sources import storage
 from tarmac.sources.landing_sql import parse_int_sql, with_flights
 
 LINE_KEY = L.LINE_KEY
 
 
-def ingest_yearly_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed flights table: both layouts by name, each file's latest delivery, lines once."""
-    return L.load_flights(spark, data_dir)
+def ingest_yearly_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the typed flights table: both layouts by name, each file's latest delivery, lines once."""
+    return storage.replaced(L.load_flights(spark, data_dir), out_dir or storage.fresh_folder(spark, "flights"))
 
 
 def stack_layouts_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +83,10 @@ def quarantine_rows(text_lines: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_unparseable_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unreadable integer values of the kept lines, with delivery, file and line, for the sender."""
-    return quarantine_rows(latest_text_lines(spark, data_dir))
+def quarantine_unparseable_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the unreadable integer values of the kept lines, with delivery, file and line, for the sender."""
+    rows = quarantine_rows(latest_text_lines(spark, data_dir))
+    return storage.replaced(rows, out_dir or storage.fresh_folder(spark, "quarantine"))
 
 
 def write_typed_flights(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
@@ -93,8 +96,8 @@ def write_typed_flights(spark: SparkSession, data_dir: str, out_dir: str) -> dic
     replaced when they exist. Returns their paths.
     """
     flights_path, quarantine_path = f"{out_dir}/flights", f"{out_dir}/quarantine"
-    ingest_yearly_files(spark, data_dir).write.mode("overwrite").parquet(flights_path)
-    quarantine_unparseable_values(spark, data_dir).write.mode("overwrite").parquet(quarantine_path)
+    ingest_yearly_files(spark, data_dir, flights_path)
+    quarantine_unparseable_values(spark, data_dir, quarantine_path)
     return {"flights": flights_path, "quarantine": quarantine_path}
 
 
@@ -128,15 +131,10 @@ def delivery_line_checks(landed_files: DataFrame, line_counts: DataFrame) -> Dat
     return out.withColumn("status", status)
 
 
-def check_delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery's landed lines against the count its sender declared."""
-    return delivery_line_checks(L.read_landed_files(spark, data_dir), _line_counts(spark, data_dir))
-
-
-def write_delivery_checks(spark: SparkSession, data_dir: str, out_dir: str) -> str:
-    """Write the per-delivery validation table to ``out_dir`` (replacing it) and return the path."""
-    check_delivery_lines(spark, data_dir).write.mode("overwrite").parquet(out_dir)
-    return out_dir
+def check_delivery_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the validation table: each delivery's landed lines against the count its sender declared."""
+    checks = delivery_line_checks(L.read_landed_files(spark, data_dir), _line_counts(spark, data_dir))
+    return storage.replaced(checks, out_dir or storage.fresh_folder(spark, "delivery-checks"))
 
 
 def late_reported_flights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return _rewritten(df, fresh_folder(df.sparkSession, name))
 
 
+def replaced(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the table at ``path``, in place of what it held, and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _rewritten(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

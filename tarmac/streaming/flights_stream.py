@@ -6,15 +6,16 @@ the incremental loader) is merged into it file by file:
 
 1. the batch's lines are parsed exactly as the batch ingest parses them;
 2. for every file the batch touches, its stored partition and the batch's
-   lines are combined, and only the lines of the file's latest delivery known
-   to ``landed_files`` (``delivered_at``, then ``delivery_id``) are kept, a
-   repeated line once;
-3. those partitions are replaced with dynamic partition overwrite.
+   lines are combined, and only the lines of the file's latest delivery in
+   ``landed_files`` (``delivered_at``, then ``delivery_id``) are kept, a
+   repeated line once; that delivery may have no lines at all;
+3. those partitions are replaced with dynamic partition overwrite, and those
+   left without lines are emptied.
 
 The merge is idempotent: replaying a batch after a failure rewrites the same
 partitions with the same rows, so a restart from the checkpoint neither loses
-nor repeats lines. The per-file winner is an aggregate over the batch's
-deliveries (map-side combined), and the repeated-line removal hashes on
+nor repeats lines. The per-file winner is an aggregate over ``landed_files``
+(map-side combined), and the repeated-line removal hashes on
 ``(delivery_id, line_number)``, so a file holding a third of all lines is not
 one hot task. The combined rows are checkpointed into the session's
 checkpoint directory before the overwrite, which also cuts their lineage from
@@ -98,27 +99,60 @@ class FlightTable:
 
     # -- merge --
 
-    def merge(self, typed_batch: DataFrame) -> None:
-        """Merge parsed lines into the table, replacing the partitions of the files they touch."""
+    def merge(self, typed_batch: DataFrame, files: DataFrame | None = None) -> None:
+        """Merge parsed lines into the table, replacing the partitions of ``files`` (source_file).
+
+        ``files`` are those of the batch's lines when not given. A file whose
+        latest delivery has no lines ends up without rows.
+        """
         batch = typed_batch.select(*TYPED_COLUMNS)
-        # The files of one batch: a list bounded by the batch's files, used for partition pruning.
-        touched = [r.source_file for r in batch.select("source_file").distinct().collect()]
+        # File names of one batch, a list no longer than its deliveries: with it, other partitions aren't read.
+        files = batch if files is None else files
+        touched = [r.source_file for r in files.select("source_file").distinct().collect()]
         if not touched:
             return
         existing = self.stored().where(F.col("source_file").isin(touched)).select(*TYPED_COLUMNS)
-        combined = existing.unionByName(batch)
-        deliveries = combined.select("delivery_id", "source_file").distinct()
-        known = deliveries.join(self.landed_files.select("delivery_id", "delivered_at"), "delivery_id")
-        winners = known.groupBy("source_file").agg(
-            F.max(F.struct("delivered_at", "delivery_id")).alias("w")
-        ).select("source_file", F.col("w.delivery_id").alias("winner"))
-        unknown = deliveries.join(self.landed_files.select("delivery_id"), "delivery_id", "left_anti")
-        keep_ids = winners.select(F.col("winner").alias("delivery_id")).unionByName(unknown.select("delivery_id"))
-        kept = combined.join(keep_ids, "delivery_id", "left_semi").dropDuplicates(LINE_KEY)
-        kept = kept.select(*TYPED_COLUMNS).checkpoint(eager=True)
-        self._overwrite(kept, self.flights_path)
-        for name in self.partials:
-            self._overwrite(PARTIAL_BUILDERS[name](kept), self.partial_path(name))
+        # Lines of deliveries that are not declared yet stay stored; reads leave them out.
+        superseded = self.landed_files.select("delivery_id").join(
+            L.latest_delivery_ids(self.landed_files), "delivery_id", "left_anti"
+        )
+        kept = existing.unionByName(batch).join(superseded, "delivery_id", "left_anti")
+        kept = kept.repartition(*LINE_KEY).dropDuplicates(LINE_KEY).select(*TYPED_COLUMNS).checkpoint(eager=True)
+        for path, lines in self._tables(kept):
+            emptied = self._emptied_partitions(path, touched, kept)
+            self._overwrite(lines, path)
+            for folder in emptied:  # dynamic overwrite leaves partitions without new rows as they are
+                lines.drop("source_file").limit(0).write.mode("overwrite").parquet(folder)
+
+    def drop_superseded(self) -> None:
+        """Remove stored lines whose file has a later delivery, which may have brought no lines to merge."""
+        redelivered = self.landed_files.groupBy("source_file").count().where("count > 1")
+        stored = self.stored().select("source_file", "delivery_id").join(redelivered, "source_file", "left_semi").distinct()
+        declared = self.landed_files.select("delivery_id")
+        latest = L.latest_delivery_ids(self.landed_files)
+        stale = stored.join(declared, "delivery_id", "left_semi").join(latest, "delivery_id", "left_anti")
+        self.merge(self.spark.createDataFrame([], TYPED_SCHEMA), stale)
+
+    def _tables(self, lines: DataFrame) -> list[tuple[str, DataFrame]]:
+        """Path and new rows of the flights table and of each partial aggregate; the flights come last.
+
+        :meth:`drop_superseded` looks for stale lines in the flights, so after a
+        stop it finds those whose partials were not replaced yet.
+        """
+        partials = [(self.partial_path(name), PARTIAL_BUILDERS[name](lines)) for name in self.partials]
+        return [*partials, (self.flights_path, lines)]
+
+    def _emptied_partitions(self, path: str, files: list[str], kept: DataFrame) -> list[str]:
+        """Folders of those ``files`` that have rows in the table at ``path`` but none in ``kept``."""
+        if not _has_data(self.spark, path):
+            return []
+        stored = self.spark.read.schema("source_file string").parquet(path).where(F.col("source_file").isin(files))
+        gone = stored.select("source_file", F.col("_metadata.file_path").alias("file")).join(
+            kept.select("source_file").distinct(), "source_file", "left_anti"
+        )
+        jvm = self.spark.sparkContext._jvm
+        as_path = lambda uri: jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI.create(uri))
+        return sorted({as_path(r.file).getParent().toString() for r in gone.select("file").distinct().collect()})
 
     def _overwrite(self, df: DataFrame, path: str) -> None:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -194,7 +228,8 @@ def load_new_deliveries(spark: SparkSession, data_dir: str, target: str | None =
     if batch_ids.isEmpty():
         return table.flights()
     lines = typed_current(L.read_current(spark, data_dir)).unionByName(typed_legacy(L.read_legacy(spark, data_dir)))
-    table.merge(lines.join(batch_ids, "delivery_id", "left_semi"))
+    files = landed.join(batch_ids, "delivery_id", "left_semi")
+    table.merge(lines.join(batch_ids, "delivery_id", "left_semi"), files)
     batch_ids.write.mode("append").parquet(log_path)
     return table.flights()
 
@@ -250,7 +285,9 @@ def run_flight_stream(spark: SparkSession, data_dir: str, target: str, partials=
          .trigger(availableNow=True)
          .start())
     q.awaitTermination()
-    return FlightTable(spark, target, L.read_landed_files(spark, landed_dir), partials)
+    table = FlightTable(spark, target, L.read_landed_files(spark, landed_dir), partials)
+    table.drop_superseded()
+    return table
 
 
 def stream_flight_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -260,10 +297,10 @@ def stream_flight_files(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def stream_carrier_delay_means(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Per-carrier mean positive arrival delay kept up to date from streamed lines."""
+    """Per-carrier mean positive arrival delay from streamed lines, kept as the table ``target/carrier_delay_means``."""
     target = target or storage.fresh_folder(spark, "carrier-stream")
     table = run_flight_stream(spark, data_dir, target, partials=("carrier_means",))
-    return carrier_means_from_partials(table)
+    return storage.replaced(carrier_means_from_partials(table), f"{target}/carrier_delay_means")
 
 
 def carrier_means_from_partials(table: FlightTable) -> DataFrame:
@@ -355,10 +392,13 @@ def line_checks_from_tables(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_delivery_line_checks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Per-delivery line validation from streamed deliveries and line keys; superseded flags stay current."""
+    """Per-delivery line validation from streamed deliveries and line keys, kept as the table ``target/line_checks``.
+
+    Superseded flags stay current.
+    """
     target = target or storage.fresh_folder(spark, "line-check-stream")
     run_line_check_stream(spark, data_dir, target)
-    return line_checks_from_tables(spark, target)
+    return storage.replaced(line_checks_from_tables(spark, target), f"{target}/line_checks")
 
 
 # DuckDB statement of the daily origin result over views named like the tables.

@@ -1,8 +1,10 @@
 """Incremental and streaming loads end with exactly the batch ingest's rows, however the runs are cut."""
 
+import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.plans import deliveries as D
 from tarmac.streaming import flights_stream as S
@@ -37,3 +39,23 @@ def test_stream_restart_changes_nothing(spark, small_dir):
     want = D.ingest_yearly_files(spark, small_dir)
     _same_rows(S.stream_flight_files(spark, small_dir, target=target), want)
     _same_rows(S.stream_flight_files(spark, small_dir, target=target), want)
+
+
+@pytest.mark.parametrize("load", [S.load_new_deliveries, S.stream_flight_files])
+def test_files_on_disk_equal_the_ingest_after_an_empty_redelivery(spark, small_dir, load):
+    data_dir, target = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="redelivered-")
+    for table in ("flight_records", "flight_records_legacy"):
+        shutil.copy(f"{small_dir}/{table}.parquet", data_dir)
+    landed = spark.read.parquet(f"{small_dir}/landed_files.parquet")
+    landed.write.parquet(f"{data_dir}/landed_files.parquet")
+    load(spark, data_dir, target=target)
+    before = D.ingest_yearly_files(spark, data_dir).count()
+    # one file comes again without any lines
+    again = landed.orderBy("delivery_id").limit(1).withColumns(
+        {"delivery_id": F.lit(10**9).cast("long"), "delivered_at": F.expr("delivered_at + interval 9000 days"), "declared_lines": F.lit(0).cast("long")}
+    )
+    again.select(*[F.col(f.name).cast(f.dataType) for f in landed.schema]).write.mode("append").parquet(f"{data_dir}/landed_files.parquet")
+    want = D.ingest_yearly_files(spark, data_dir)
+    assert want.count() < before
+    _same_rows(load(spark, data_dir, target=target), want)
+    _same_rows(spark.read.parquet(f"{target}/flights").select(want.columns), want)
