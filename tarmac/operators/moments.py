@@ -198,9 +198,9 @@ def fit_linear(m: Moments, reg: float = 0.0, l1_ratio: float = 0.0) -> LinearMod
 
 
 def _descend(slots: np.ndarray, target: np.ndarray, l1: float, l2: float, limit: int = 100_000) -> np.ndarray:
-    """Elastic-net weights by coordinate descent."""
+    """Elastic-net weights by coordinate descent, which finds their signs; slots much alike then need a direct solution."""
     v, left = np.zeros(len(target)), target.copy()  # left: correlation of each slot with what is not explained yet
-    for _ in range(limit):
+    for i in range(1, limit + 1):
         moved = 0.0
         for j in range(len(v)):
             pull = left[j] + v[j]
@@ -211,9 +211,21 @@ def _descend(slots: np.ndarray, target: np.ndarray, l1: float, l2: float, limit:
                 v[j] = new
         if moved < 1e-12:
             return v
+        if i % 50 == 0 and (solved := _with_signs_of(v, slots, target, l1, l2)) is not None:
+            return solved
     raise ArithmeticError(f"the elastic net did not come to rest in {limit} rounds")
 
 
+def _with_signs_of(v: np.ndarray, slots: np.ndarray, target: np.ndarray, l1: float, l2: float) -> np.ndarray | None:
+    """The elastic-net weights if they have the signs of ``v``, else None."""
+    signs, used = np.sign(v), v != 0
+    solved = np.zeros(len(v))
+    solved[used] = np.linalg.lstsq(slots[np.ix_(used, used)] + l2 * np.eye(used.sum()), (target - l1 * signs)[used], rcond=1e-12)[0]
+    pull = target - slots @ solved - l2 * solved
+    optimal = np.where(used, np.abs(pull - l1 * signs) < 1e-10, np.abs(pull) <= l1 + 1e-10)
+    return solved if optimal.all() and (np.sign(solved) == signs).all() else None
+
+
 def cross_validated_rmse(folds: dict[tuple, Moments], settings) -> list[float]:
     """For each (reg, l1_ratio) of ``settings``: the mean over folds of the RMSE on the fold of the model of the others."""
     every = total(folds.values())

@@ -76,12 +76,10 @@ def chi2_p_value(statistic: pd.Series, dof: pd.Series) -> pd.Series:
 
 
 def nonzero_cells(df: DataFrame, features: str = "features", label: str = "label") -> DataFrame:
-    """(slot, x, y): one row per non-zero entry of each row's features."""
-    arr = vector_to_array(F.col(features))
-    cells = F.filter(
-        F.transform(arr, lambda v, i: F.struct(i.alias("slot"), v.alias("x"))),
-        lambda s: s["x"] != 0.0,
-    )
+    """(slot, x, y): one row per non-zero entry of each row's features; sparse vectors are read as stored."""
+    vector = F.unwrap_udt(F.col(features))
+    slots = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(vector["values"]) - 1))
+    cells = F.filter(F.arrays_zip(slots.alias("slot"), vector["values"].alias("x")), lambda s: s["x"] != 0.0)
     return df.select(F.col(label).alias("y"), F.explode(cells).alias("c")).select(
         F.col("c.slot").cast("int").alias("slot"), "c.x", "y"
     )

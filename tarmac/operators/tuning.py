@@ -3,10 +3,9 @@
 Splits and folds come from a 64-bit hash of each row's key and a seed, never
 from ``rand()``: the result does not depend on partitioning, row order or the
 Python process. A holdout split tests each row's own hash, so a row's part is
-independent of other rows. Folds are balanced: rows are ordered by hash
-within hash buckets and dealt round-robin, so every fold holds n/folds rows
-give or take one. That costs one shuffle by bucket; the per-bucket offsets
-are a table with one row per bucket, a size fixed by the bucket count.
+independent of other rows. Folds are ranges of hashes, cut so that they hold
+equally many rows. That takes two counts by ranges, of which only the cuts are
+kept: giving rows their folds needs neither a shuffle nor a sort.
 
 Cross-validation runs over an explicit fold column, so every grid point and
 every model family sees the same folds, and reports the unweighted mean of the
@@ -20,9 +19,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
 
+import numpy as np
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.tuning import ParamGridBuilder
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -53,26 +53,30 @@ def split_parts(df: DataFrame, key, weights=(0.8, 0.2), seed: int = 42,
     return df.withColumn(col, expr)
 
 
-def assign_folds(df: DataFrame, key, folds: int = 10, seed: int = 42, buckets: int = 4096,
-                 col: str = "fold") -> DataFrame:
-    """Add ``col`` in 0..folds-1; fold sizes differ by at most one row.
+def assign_folds(df: DataFrame, key, folds: int = 10, seed: int = 42, col: str = "fold") -> DataFrame:
+    """Add ``col`` in 0..folds-1; fold sizes differ by one row, or by the few that share 32 bits of their hash.
 
-    Rows are ordered by (bucket, hash, key) where bucket = hash mod ``buckets``;
-    the k-th row in that order gets fold k mod folds. The within-bucket rank
-    is a window partitioned by bucket (hash-spread, so no bucket is hot); the
-    bucket offsets come from per-bucket counts.
+    Finds the hashes at which folds end right away, in two counts: by the upper
+    16 bits, then by the lower ones where a fold ends. So the driver gets at most
+    65,536 counts for each fold, however many rows there are. Rows of equal keys
+    share a fold.
     """
-    h = row_hash(key, seed)
-    with_h = df.withColumn("__h", h).withColumn("__b", F.pmod(F.col("__h"), F.lit(buckets)))
-    order = [F.col("__h")] + [F.col(k) for k in key]
-    ranked = with_h.withColumn("__r", F.row_number().over(Window.partitionBy("__b").orderBy(*order)) - 1)
-    sizes = with_h.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select(
-        "__b", (F.sum("__n").over(Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1))).alias("__o")
-    ).select("__b", F.coalesce(F.col("__o"), F.lit(0)).alias("__o"))
-    out = ranked.join(F.broadcast(offsets), "__b")
-    out = out.withColumn(col, F.pmod(F.col("__o") + F.col("__r"), F.lit(folds)).cast("int"))
-    return out.drop("__h", "__b", "__r", "__o")
+    place = F.pmod(row_hash(key, seed), F.lit(1 << 32))
+    upper = F.shiftright(place, 16).cast("int")
+    counts = np.zeros(1 << 16, np.int64)
+    for r in df.groupBy(upper.alias("upper")).count().collect():
+        counts[r.upper] = r["count"]
+    up_to = np.cumsum(counts)
+    ends = [int(up_to[-1]) * k // folds for k in range(1, folds)]  # rows in the first k folds
+    buckets = [int(np.searchsorted(up_to, end)) for end in ends]
+    finer = df.where(upper.isin(buckets)).groupBy(place.alias("place")).count().collect()
+    finer = np.array(sorted((r.place, r["count"]) for r in finer), np.int64).reshape(-1, 2)
+    cuts = []
+    for end, bucket in zip(ends, buckets):
+        inside = finer[finer[:, 0] >> 16 == bucket]
+        reached = int(up_to[bucket] - counts[bucket]) + np.cumsum(inside[:, 1])
+        cuts += inside[np.searchsorted(reached, end), :1].tolist() if len(inside) else [bucket << 16]
+    return df.withColumn(col, sum(((place > cut).cast("int") for cut in cuts), F.lit(0)))
 
 
 def rmse_evaluator(label: str = "label", prediction: str = "prediction") -> RegressionEvaluator:

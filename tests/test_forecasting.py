@@ -150,3 +150,18 @@ def test_class_tree_predicts_each_leafs_most_frequent_class(spark, small_dir, fl
     assert (train.predicted_class == train.delay_class).mean() > (train.delay_class == "low").mean()
     counted = spark.read.parquet(str(tmp_path / "counts")).agg(F.sum("count")).first()[0]
     assert counted == (found.part == "test").sum()
+
+
+@pytest.mark.parametrize("l1_ratio", [0.3, 0.7, 1.0])
+def test_elastic_net_is_optimal_for_slots_much_alike(l1_ratio):
+    random = np.random.default_rng(3)
+    x = random.normal(size=(500, 6))
+    x[:, 1] = x[:, 0] + 1e-3 * x[:, 1]
+    x[:, 3] = 1 - x[:, 2]
+    y = x @ [3, -2, 1, 0, 0.5, 0] + random.normal(size=500)
+    z, t = (x - x.mean(0)) / x.std(0), (y - y.mean()) / y.std()
+    slots, target = z.T @ z / 500, z.T @ t / 500
+    l1, l2 = 1e-4 * l1_ratio, 1e-4 * (1 - l1_ratio)
+    v = moments._descend(slots, target, l1, l2)
+    slope = target - slots @ v - l2 * v
+    assert np.allclose(slope[v != 0], l1 * np.sign(v[v != 0]), atol=1e-9) and (np.abs(slope) <= l1 + 1e-9).all()
