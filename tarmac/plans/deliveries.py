@@ -66,7 +66,8 @@ def unparseable_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw text lines kept by the ingest: latest delivery of each file, repeated lines once."""
-    return L.keep_latest_lines(stack_layouts_by_name(spark, data_dir), L.read_landed_files(spark, data_dir))
+    text = stack_layouts_by_name(spark, data_dir)
+    return L.keep_latest_lines(text, L.read_landed_files(spark, data_dir), L.landed_bytes(spark, data_dir))
 
 
 def quarantine_rows(text_lines: DataFrame) -> DataFrame:

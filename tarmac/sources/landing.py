@@ -12,7 +12,8 @@ semi join, which adaptive execution turns into a broadcast when its measured
 size is under the broadcast threshold and a shuffle join otherwise. Lines are
 then dealt out anew by ``(delivery_id, line_number)`` to remove repeated ones, so
 a delivery that holds a third of all lines spreads over every task, and adaptive
-execution may split it in the join.
+execution may split it in the join. The number of tasks for that grows with the
+landed bytes, so the memory of a task does not.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from tarmac.schema import (
     CARRIERS_SCHEMA, CURRENT_SCHEMA, FIELDS, INT_FIELDS, LANDING_COLUMNS,
     LEGACY_INT_FIELDS, LEGACY_SCHEMA, MISSING_TOKEN,
 )
+from tarmac.sources import storage
 
 FLIGHT_RECORDS = "flight_records"
 FLIGHT_RECORDS_LEGACY = "flight_records_legacy"
@@ -35,6 +37,9 @@ CARRIERS = "carriers"
 
 LINE_KEY = ["delivery_id", "line_number"]
 
+#: Landed bytes for each task that removes repeated lines, some 400,000 lines.
+BYTES_PER_TASK = 8 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -121,19 +126,36 @@ def deliveries_with_order(landed_files: DataFrame) -> DataFrame:
     ).drop("latest")
 
 
-def keep_latest_lines(lines: DataFrame, landed_files: DataFrame) -> DataFrame:
-    """Lines of each file's latest delivery, a repeated line (same delivery and line number) once."""
+def landed_bytes(spark: SparkSession, data_dir: str) -> int:
+    """The stored size of both tables of flight lines."""
+    return sum(storage.stored_bytes(spark, table_path(data_dir, t)) for t in (FLIGHT_RECORDS, FLIGHT_RECORDS_LEGACY))
+
+
+def dealt_out(lines: DataFrame, by: list[str], size: int = 0) -> DataFrame:
+    """The lines dealt out by the columns ``by``, to more tasks than the session's setting if they come from many bytes."""
+    tasks = size // BYTES_PER_TASK
+    if tasks <= int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return lines.repartition(*by)
+    return lines.repartition(tasks, *by)
+
+
+def keep_latest_lines(lines: DataFrame, landed_files: DataFrame, size: int = 0) -> DataFrame:
+    """Lines of each file's latest delivery, a repeated line (same delivery and line number) once.
+
+    ``size`` is the number of bytes that hold the lines, where it is known.
+    """
     kept = lines.join(latest_delivery_ids(landed_files), "delivery_id", "left_semi")
-    return kept.repartition(*LINE_KEY).dropDuplicates(LINE_KEY)
+    return dealt_out(kept, LINE_KEY, size).dropDuplicates(LINE_KEY)
 
 
-def ingest_flights(current: DataFrame, legacy: DataFrame, landed_files: DataFrame) -> DataFrame:
+def ingest_flights(current: DataFrame, legacy: DataFrame, landed_files: DataFrame, size: int = 0) -> DataFrame:
     """The typed flights table: latest delivery of every file, one row per line."""
-    return keep_latest_lines(typed_lines(current, legacy), landed_files)
+    return keep_latest_lines(typed_lines(current, legacy), landed_files, size)
 
 
 def load_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed flights of every landed file in ``data_dir``, latest deliveries only."""
     return ingest_flights(
-        read_current(spark, data_dir), read_legacy(spark, data_dir), read_landed_files(spark, data_dir)
+        read_current(spark, data_dir), read_legacy(spark, data_dir), read_landed_files(spark, data_dir),
+        landed_bytes(spark, data_dir),
     )

@@ -31,6 +31,13 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tarmac-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the file or folder at ``path``, 0 if there is none."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.getContentSummary(path).getLength() if store.exists(path) else 0
+
+
 class Scratch:
     """Tables that only serve to make another one: all of them are removed at the end of the ``with`` block.
 

@@ -50,3 +50,9 @@ def test_repeated_lines_are_removed_on_the_line_key(spark, small_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     exchange = next(line for line in plan.splitlines() if "Exchange" in line)
     assert "delivery_id" in exchange and "line_number" in exchange
+
+
+def test_tasks_grow_with_the_landed_bytes(spark):
+    lines = spark.range(100).selectExpr("id as delivery_id", "id as line_number")
+    assert landing.dealt_out(lines, landing.LINE_KEY, 40 * landing.BYTES_PER_TASK).rdd.getNumPartitions() == 40
+    assert landing.dealt_out(lines, landing.LINE_KEY, 10).count() == 100
