@@ -15,11 +15,11 @@ the incremental loader) is merged into it file by file:
 The merge is idempotent: replaying a batch after a failure rewrites the same
 partitions with the same rows, so a restart from the checkpoint neither loses
 nor repeats lines. The per-file winner is an aggregate over ``landed_files``
-(map-side combined), and the repeated-line removal hashes on
-``(delivery_id, line_number)``, so a file holding a third of all lines is not
-one hot task. The combined rows are checkpointed into the session's
-checkpoint directory before the overwrite, which also cuts their lineage from
-the table being replaced.
+(map-side combined). Lines are dealt out in blocks of a delivery's lines, so a
+file holding a third of all lines is not one hot task, and yet few tasks write
+to the partition of a file. The combined rows are written to the session's
+shared folder before the overwrite, which also cuts their lineage from the
+table being replaced.
 
 Derived results (per-carrier delay means, daily origin delays) are kept as
 per-file partial aggregates next to the flights table and replaced together
@@ -50,6 +50,9 @@ from tarmac.sources.landing_sql import with_flights
 TYPED_COLUMNS = list(LANDING_COLUMNS) + list(FIELDS)
 LINE_KEY = L.LINE_KEY
 
+#: Consecutive lines of a delivery that one task merges and writes.
+LINES_PER_BLOCK = 1 << 18
+
 
 def _has_data(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds committed output: a visible file or partition folder.
@@ -81,11 +84,13 @@ class FlightTable:
 
     PARTIALS = ("carrier_means", "daily_origin")
 
-    def __init__(self, spark: SparkSession, root: str, landed_files: DataFrame, partials=()):
+    def __init__(self, spark: SparkSession, root: str, landed_files: DataFrame, partials=(), size: int = 0):
+        """``size``: the landed bytes that a merge may have to deal with, where they are known."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.landed_files = landed_files
         self.partials = tuple(partials)
+        self.size = size
 
     @property
     def flights_path(self) -> str:
@@ -106,23 +111,33 @@ class FlightTable:
         latest delivery has no lines ends up without rows.
         """
         batch = typed_batch.select(*TYPED_COLUMNS)
-        # File names of one batch, a list no longer than its deliveries: with it, other partitions aren't read.
-        files = batch if files is None else files
-        touched = [r.source_file for r in files.select("source_file").distinct().collect()]
-        if not touched:
-            return
-        existing = self.stored().where(F.col("source_file").isin(touched)).select(*TYPED_COLUMNS)
-        # Lines of deliveries that are not declared yet stay stored; reads leave them out.
+        with storage.Scratch(self.spark) as scratch:
+            if files is None:  # a micro-batch is parsed anew each time it is read
+                files = batch = scratch.written(batch, "batch")
+            # File names of one batch, a list no longer than its deliveries: with it, other partitions aren't read.
+            touched = [r.source_file for r in files.select("source_file").distinct().collect()]
+            if not touched:
+                return
+            existing = self.stored().where(F.col("source_file").isin(touched)).select(*TYPED_COLUMNS)
+            kept = scratch.written(self._unique_lines(existing.unionByName(batch)), "merged")
+            for path, lines in self._tables(kept):
+                emptied = self._emptied_partitions(path, touched, kept)
+                self._overwrite(lines, path)
+                for folder in emptied:  # dynamic overwrite leaves partitions without new rows as they are
+                    lines.drop("source_file").limit(0).write.mode("overwrite").parquet(folder)
+
+    def _unique_lines(self, lines: DataFrame) -> DataFrame:
+        """The lines without those of superseded deliveries, a repeated one once, a delivery's lines in blocks.
+
+        Lines of deliveries that are not declared yet stay; reads leave them out.
+        """
         superseded = self.landed_files.select("delivery_id").join(
             L.latest_delivery_ids(self.landed_files), "delivery_id", "left_anti"
         )
-        kept = existing.unionByName(batch).join(superseded, "delivery_id", "left_anti")
-        kept = kept.repartition(*LINE_KEY).dropDuplicates(LINE_KEY).select(*TYPED_COLUMNS).checkpoint(eager=True)
-        for path, lines in self._tables(kept):
-            emptied = self._emptied_partitions(path, touched, kept)
-            self._overwrite(lines, path)
-            for folder in emptied:  # dynamic overwrite leaves partitions without new rows as they are
-                lines.drop("source_file").limit(0).write.mode("overwrite").parquet(folder)
+        block = F.floor(F.col("line_number") / LINES_PER_BLOCK)
+        kept = lines.join(superseded, "delivery_id", "left_anti").withColumn("block", block)
+        dealt = L.dealt_out(kept, ["delivery_id", "block"], self.size)
+        return dealt.dropDuplicates([*LINE_KEY, "block"]).select(*TYPED_COLUMNS)
 
     def drop_superseded(self) -> None:
         """Remove stored lines whose file has a later delivery, which may have brought no lines to merge."""
@@ -139,7 +154,8 @@ class FlightTable:
         :meth:`drop_superseded` looks for stale lines in the flights, so after a
         stop it finds those whose partials were not replaced yet.
         """
-        partials = [(self.partial_path(name), PARTIAL_BUILDERS[name](lines)) for name in self.partials]
+        # A file's partial results are few; together, they make one file on disk.
+        partials = [(self.partial_path(name), PARTIAL_BUILDERS[name](lines).repartition("source_file")) for name in self.partials]
         return [*partials, (self.flights_path, lines)]
 
     def _emptied_partitions(self, path: str, files: list[str], kept: DataFrame) -> list[str]:
@@ -215,7 +231,7 @@ def load_new_deliveries(spark: SparkSession, data_dir: str, target: str | None =
     """
     target = target or storage.fresh_folder(spark, "flights")
     landed = L.read_landed_files(spark, data_dir)
-    table = FlightTable(spark, target, landed)
+    table = FlightTable(spark, target, landed, size=L.landed_bytes(spark, data_dir))
     log_path = f"{target}/_loaded"
     loaded = _read_table(spark, log_path, "delivery_id bigint")
     pending = landed.join(loaded, "delivery_id", "left_anti")
@@ -274,9 +290,10 @@ def run_flight_stream(spark: SparkSession, data_dir: str, target: str, partials=
     ``data_dir``) at every micro-batch, so deliveries declared later count.
     """
     landed_dir = landed_files_dir or data_dir
+    size = L.landed_bytes(spark, current_dir or data_dir)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table = FlightTable(spark, target, L.read_landed_files(spark, landed_dir), partials)
+        table = FlightTable(spark, target, L.read_landed_files(spark, landed_dir), partials, size)
         table.merge(batch)
 
     q = (_line_streams(spark, current_dir or data_dir, max_files).writeStream
@@ -285,7 +302,7 @@ def run_flight_stream(spark: SparkSession, data_dir: str, target: str, partials=
          .trigger(availableNow=True)
          .start())
     q.awaitTermination()
-    table = FlightTable(spark, target, L.read_landed_files(spark, landed_dir), partials)
+    table = FlightTable(spark, target, L.read_landed_files(spark, landed_dir), partials, size)
     table.drop_superseded()
     return table
 

@@ -59,3 +59,12 @@ def test_files_on_disk_equal_the_ingest_after_an_empty_redelivery(spark, small_d
     assert want.count() < before
     _same_rows(load(spark, data_dir, target=target), want)
     _same_rows(spark.read.parquet(f"{target}/flights").select(want.columns), want)
+
+
+def test_few_tasks_write_the_lines_of_a_file(spark, mid_dir):
+    target = tempfile.mkdtemp(prefix="few-files-")
+    S.stream_daily_origin_delays(spark, mid_dir, target=target)
+    for table in ("flights", "daily_origin"):
+        stored = spark.read.parquet(f"{target}/{table}").select("source_file", F.col("_metadata.file_path").alias("file"))
+        most = stored.groupBy("source_file").agg(F.count_distinct("file").alias("n")).agg(F.max("n")).first()[0]
+        assert most == 1, table
