@@ -264,3 +264,20 @@ def test_feature_sets_of_equal_span_have_equal_errors(spark, small_dir):
     assert found["scaled"].cv_rmse == pytest.approx(found["final"].cv_rmse, rel=1e-6)
     assert (found["no_onehot"].n_slots, found["pca"].n_slots) == (5, 5)
     assert found["with_speed"].n_slots == found["final"].n_slots + 1 and found["with_speed"].n_rows <= found["final"].n_rows
+
+
+def test_silhouette_of_counted_points_is_that_of_their_rows(spark):
+    points = [(0.0, 0.0), (0.0, 0.0), (3.0, 1.0), (9.0, 9.0), (8.0, 9.0), (8.0, 9.0), (50.0, 0.0)]
+    cluster = [0, 0, 0, 1, 1, 1, 2]
+    rows = spark.createDataFrame([(*p, 1) for p in points], "a double, b double, label int")
+    counted = models.counted_points(rows, ["a", "b"])
+    assert counted.count() == 5
+    assigned = counted.withColumn("prediction", F.when(F.col("a") < 5, 0).when(F.col("a") < 20, 1).otherwise(2))
+    x, c = np.array(points), np.array(cluster)
+    d = ((x[:, None] - x[None]) ** 2).sum(-1)
+    want = []
+    for i in range(len(x)):
+        own = (c == c[i]) & (np.arange(len(x)) != i)
+        a, b = d[i, own].mean() if own.any() else None, min(d[i, c == o].mean() for o in set(cluster) - {c[i]})
+        want.append(0.0 if a is None else (b - a) / max(a, b))
+    assert models.silhouette(assigned, ["a", "b"]) == pytest.approx(np.mean(want), rel=1e-12)
