@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from tarmac.sources import storage
+
 
 def chi2_upper_tail(x: float, dof: float) -> float:
     """P(X >= x) for a chi-square variable with ``dof`` degrees of freedom.
@@ -75,11 +77,16 @@ def chi2_p_value(statistic: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series([chi2_upper_tail(float(s), float(d)) for s, d in zip(statistic, dof)])
 
 
-def nonzero_cells(df: DataFrame, features: str = "features", label: str = "label") -> DataFrame:
-    """(slot, x, y): one row per non-zero entry of each row's features; sparse vectors are read as stored."""
+def nonzero_cells(df: DataFrame, features: str = "features", label: str = "label", every_row: int | None = None) -> DataFrame:
+    """(slot, x, y): one row per non-zero entry of each row's features; sparse vectors are read as stored.
+
+    With ``every_row``, each row has one more entry, 1 in a slot of that number.
+    """
     vector = F.unwrap_udt(F.col(features))
     slots = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(vector["values"]) - 1))
     cells = F.filter(F.arrays_zip(slots.alias("slot"), vector["values"].alias("x")), lambda s: s["x"] != 0.0)
+    if every_row is not None:
+        cells = F.concat(cells, F.array(F.struct(F.lit(every_row).alias("slot"), F.lit(1.0).alias("x"))))
     return df.select(F.col(label).alias("y"), F.explode(cells).alias("c")).select(
         F.col("c.slot").cast("int").alias("slot"), "c.x", "y"
     )
@@ -94,10 +101,12 @@ def chi_square_tests(df: DataFrame, n_slots: int, features: str = "features", la
     """
     spark = df.sparkSession
     base = df.select(F.col(features).alias("features"), F.col(label).alias("label"))
-    label_totals = base.groupBy(F.col("label").alias("y")).agg(F.count(F.lit(1)).alias("cy"))
+    # The counts are read many times, the rows once: slot -1, which every row has, gives the label totals.
+    counts = nonzero_cells(base, "features", "label", every_row=-1).groupBy("slot", "x", "y").agg(F.count(F.lit(1)).alias("o"))
+    counts = storage.written(counts, "slot-counts")
+    label_totals = counts.where("slot = -1").select("y", F.col("o").alias("cy"))
     totals = label_totals.agg(F.sum("cy").alias("n"), F.count(F.lit(1)).alias("ky"))
-    cells = nonzero_cells(base, "features", "label")
-    joint = cells.groupBy("slot", "x", "y").agg(F.count(F.lit(1)).alias("o"))
+    joint = counts.where("slot >= 0")
     # Per (slot, x): row totals of non-zero values.
     rows_x = joint.groupBy("slot", "x").agg(F.sum("o").alias("rx"))
     # Label totals have one row per distinct label; adaptive execution picks the join strategy.

@@ -281,3 +281,11 @@ def test_silhouette_of_counted_points_is_that_of_their_rows(spark):
         a, b = d[i, own].mean() if own.any() else None, min(d[i, c == o].mean() for o in set(cluster) - {c[i]})
         want.append(0.0 if a is None else (b - a) / max(a, b))
     assert models.silhouette(assigned, ["a", "b"]) == pytest.approx(np.mean(want), rel=1e-12)
+
+
+def test_chi_square_tests_read_the_rows_once(spark, tmp_path):
+    rows = [(Vectors.dense(i % 2, i % 3), i % 4) for i in range(60)]
+    spark.createDataFrame(rows, ["features", "label"]).write.parquet(str(tmp_path / "rows"))
+    tests = selection.chi_square_tests(spark.read.parquet(str(tmp_path / "rows")), 2)
+    assert tests.count() == 2
+    assert not [f for f in tests.inputFiles() if str(tmp_path) in f]
