@@ -16,6 +16,9 @@ from tarmac.schema import MISSING_TOKEN
 # Accepted integer text: sign, digits, optional dot and digits; one digit at least.
 INTEGER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
+# The usual spelling, which always fits an int.
+PLAIN_PATTERN = r"^-?[0-9]{1,9}\z"
+
 
 def _col(c):
     return F.col(c) if isinstance(c, str) else c
@@ -27,17 +30,24 @@ def integer_text_ok(c) -> Column:
     return (c != F.lit(MISSING_TOKEN)) & F.trim(c).rlike(INTEGER_PATTERN)
 
 
+def _parse_any_int(c) -> Column:
+    """Accepted text is cut at its dot: before it stand the sign and the whole number (none reads as 0, as in ``.5``)."""
+    whole = F.substring_index(F.trim(c), ".", 1)
+    value = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
+    return F.when(integer_text_ok(c), value)
+
+
 def parse_int(c) -> Column:
     """Read landed text as an int; null when missing, malformed or out of range.
 
-    Accepted text is cut at its dot; the part before it is the sign and the
-    whole number (empty or a bare sign reads as 0, as in ``.5``). Cutting and
-    a guarded cast cost far less per value than extracting regex groups.
+    Plain digits are cast at once. Other spellings are read within a lambda,
+    which Spark keeps out of its generated code: with all of them in it, the
+    code for a line's 24 fields is too long for the JVM to compile.
     """
     c = _col(c)
-    whole = F.substring_index(F.trim(c), ".", 1)
-    value = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
-    return F.when(integer_text_ok(c), value)
+    other = F.transform(F.array(c), _parse_any_int)[0]
+    plain = F.when(c.rlike(PLAIN_PATTERN), c.try_cast("int"))
+    return F.when(c != F.lit(MISSING_TOKEN), F.coalesce(plain, other))
 
 
 def fraction_truncated(c) -> Column:

@@ -41,6 +41,23 @@ def test_integer_text_ends_with_its_digits(spark):
     assert {r.v: r.n for r in df.select("v", parse_int("v").alias("n")).collect()} == values
 
 
+def test_every_spelling_of_an_integer_is_read_alike(spark):
+    values = {
+        "0630": 630, "-5": -5, "-0": 0, "999999999": 999999999, "2147483647": 2147483647, "2147483648": None,
+        "-12.7": -12, "12.": 12, "+": None, "": None, "\t7": None, "7\t": None, "--5": None, "٣": None, None: None,
+    }
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    assert {r.v: r.n for r in df.select("v", parse_int("v").alias("n")).collect()} == values
+
+
+def test_code_that_parses_a_line_is_short_enough_to_be_compiled(spark, small_dir):
+    plan = landing.type_fields(landing.read_current(spark, small_dir))._jdf.queryExecution().executedPlan()
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    generated = debug.codegenStringSeq(plan)
+    sizes = [generated.apply(i)._3().maxMethodCodeSize() for i in range(generated.size())]
+    assert max(sizes, default=0) <= 8000  # the JVM interprets longer methods
+
+
 def test_repeated_lines_are_removed_on_the_line_key(spark, small_dir):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
