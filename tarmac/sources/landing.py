@@ -132,11 +132,15 @@ def landed_bytes(spark: SparkSession, data_dir: str) -> int:
 
 
 def dealt_out(lines: DataFrame, by: list[str], size: int = 0) -> DataFrame:
-    """The lines dealt out by the columns ``by``, to more tasks than the session's setting if they come from many bytes."""
-    tasks = size // BYTES_PER_TASK
-    if tasks <= int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    """The lines dealt out by the columns ``by``, to as many tasks as their ``size`` in landed bytes needs.
+
+    The number is fixed, as adaptive execution would merge tasks by their
+    compressed bytes, and few bytes can hold very many lines. It is at least
+    three for each core, so that cores end at about the same time.
+    """
+    if not size:
         return lines.repartition(*by)
-    return lines.repartition(tasks, *by)
+    return lines.repartition(max(size // BYTES_PER_TASK, 3 * lines.sparkSession.sparkContext.defaultParallelism), *by)
 
 
 def keep_latest_lines(lines: DataFrame, landed_files: DataFrame, size: int = 0) -> DataFrame:

@@ -73,3 +73,9 @@ def test_tasks_grow_with_the_landed_bytes(spark):
     lines = spark.range(100).selectExpr("id as delivery_id", "id as line_number")
     assert landing.dealt_out(lines, landing.LINE_KEY, 40 * landing.BYTES_PER_TASK).rdd.getNumPartitions() == 40
     assert landing.dealt_out(lines, landing.LINE_KEY, 10).count() == 100
+
+
+def test_tasks_are_not_merged_by_their_compressed_bytes(spark):
+    lines = spark.range(100).selectExpr("id as delivery_id", "id as line_number")
+    tasks = landing.dealt_out(lines, landing.LINE_KEY, 10).rdd.getNumPartitions()
+    assert tasks == 3 * spark.sparkContext.defaultParallelism
