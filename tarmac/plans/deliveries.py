@@ -152,7 +152,8 @@ def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Lines become a SHA-256 digest of their 29 raw values (nulls distinguished
     from any text), counted per delivery; the multiset intersection is the sum
-    of the smaller count per digest.
+    of the smaller count per digest. Lines of files delivered once are left
+    out before any are dealt out.
     """
     files = L.read_landed_files(spark, data_dir)
     w = Window.partitionBy("source_file").orderBy("delivered_at", "delivery_id")
@@ -160,7 +161,8 @@ def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         "source_file", F.col("delivery_id").alias("before_delivery_id"),
         F.lead("delivery_id").over(w).alias("after_delivery_id"),
     ).where(F.col("after_delivery_id").isNotNull())
-    lines = L.read_current(spark, data_dir).dropDuplicates(LINE_KEY)
+    compared = pairs.select(F.explode(F.array("before_delivery_id", "after_delivery_id")).alias("delivery_id"))
+    lines = L.read_current(spark, data_dir).join(compared, "delivery_id", "left_semi").dropDuplicates(LINE_KEY)
     content = F.sha2(F.to_json(F.struct(*[F.col(f) for f in FIELDS])), 256)
     counts = lines.groupBy("delivery_id", content.alias("content")).agg(F.count(F.lit(1)).alias("n"))
     before = pairs.join(counts.withColumnRenamed("delivery_id", "before_delivery_id"), "before_delivery_id") \

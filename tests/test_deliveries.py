@@ -79,3 +79,12 @@ def test_tasks_are_not_merged_by_their_compressed_bytes(spark):
     lines = spark.range(100).selectExpr("id as delivery_id", "id as line_number")
     tasks = landing.dealt_out(lines, landing.LINE_KEY, 10).rdd.getNumPartitions()
     assert tasks == 3 * spark.sparkContext.defaultParallelism
+
+
+def test_lines_of_files_delivered_once_are_not_compared(spark, small_dir):
+    plan = D.redelivery_changes(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    scans = [i for i, line in enumerate(plan) if "line_number" in line and "Relation" in line]
+    assert scans
+    for scan in scans:  # the join comes between the scan and the removal of repeated lines
+        above = next(line for line in reversed(plan[:scan]) if "Aggregate" in line or "LeftSemi" in line)
+        assert "LeftSemi" in above
