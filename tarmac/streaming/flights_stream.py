@@ -17,7 +17,8 @@ partitions with the same rows, so a restart from the checkpoint neither loses
 nor repeats lines. The per-file winner is an aggregate over ``landed_files``
 (map-side combined). Lines are dealt out in blocks of a delivery's lines, so a
 file holding a third of all lines is not one hot task, and yet few tasks write
-to the partition of a file. The combined rows are written to the session's
+to the partition of a file. The first batch has nothing to replace and is
+written at once. Later ones are combined with the stored rows in the session's
 shared folder before the overwrite, which also cuts their lineage from the
 table being replaced.
 
@@ -111,6 +112,9 @@ class FlightTable:
         latest delivery has no lines ends up without rows.
         """
         batch = typed_batch.select(*TYPED_COLUMNS)
+        if not _has_data(self.spark, self.flights_path):
+            self._create(batch)
+            return
         with storage.Scratch(self.spark) as scratch:
             if files is None:  # a micro-batch is parsed anew each time it is read
                 files = batch = scratch.written(batch, "batch")
@@ -126,6 +130,15 @@ class FlightTable:
                 for folder in emptied:  # dynamic overwrite leaves partitions without new rows as they are
                     lines.drop("source_file").limit(0).write.mode("overwrite").parquet(folder)
 
+    def _create(self, batch: DataFrame) -> None:
+        """Write the first lines of the table: with none to replace, they are parsed and written once.
+
+        After a stop, the same batch is merged again, which makes the partial aggregates anew.
+        """
+        self._overwrite(self._unique_lines(batch), self.flights_path)
+        for path, lines in self._tables(self.stored())[:-1]:
+            self._overwrite(lines, path)
+
     def _unique_lines(self, lines: DataFrame) -> DataFrame:
         """The lines without those of superseded deliveries, a repeated one once, a delivery's lines in blocks.
 

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.plans import deliveries as D
+from tarmac.plans import profiling
+from tarmac.sources import storage
 from tarmac.streaming import flights_stream as S
 from tests.support import spark_rows
 
@@ -68,3 +70,10 @@ def test_few_tasks_write_the_lines_of_a_file(spark, mid_dir):
         stored = spark.read.parquet(f"{target}/{table}").select("source_file", F.col("_metadata.file_path").alias("file"))
         most = stored.groupBy("source_file").agg(F.count_distinct("file").alias("n")).agg(F.max("n")).first()[0]
         assert most == 1, table
+
+
+def test_first_lines_are_written_only_where_they_stay(spark, odd_dir, monkeypatch):
+    monkeypatch.delattr(storage.Scratch, "written")
+    _same_rows(S.load_new_deliveries(spark, odd_dir), D.ingest_yearly_files(spark, odd_dir))
+    want = profiling.carrier_delay_means(spark, odd_dir)
+    _same_rows(S.stream_carrier_delay_means(spark, odd_dir).select(want.columns), want)
