@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.parsing import parse_int
@@ -143,13 +143,22 @@ def dealt_out(lines: DataFrame, by: list[str], size: int = 0) -> DataFrame:
     return lines.repartition(max(size // BYTES_PER_TASK, 3 * lines.sparkSession.sparkContext.defaultParallelism), *by)
 
 
+def without_repeats(lines: DataFrame, by: list[str]) -> DataFrame:
+    """One line for each combination of the columns ``by``.
+
+    Lines are numbered within their sort order, as ``dropDuplicates`` would carry
+    every other column through an aggregate, which is slow for text.
+    """
+    return lines.withColumn("copy", F.row_number().over(Window.partitionBy(*by).orderBy(*by))).where("copy = 1").drop("copy")
+
+
 def keep_latest_lines(lines: DataFrame, landed_files: DataFrame, size: int = 0) -> DataFrame:
     """Lines of each file's latest delivery, a repeated line (same delivery and line number) once.
 
     ``size`` is the number of bytes that hold the lines, where it is known.
     """
     kept = lines.join(latest_delivery_ids(landed_files), "delivery_id", "left_semi")
-    return dealt_out(kept, LINE_KEY, size).dropDuplicates(LINE_KEY)
+    return without_repeats(dealt_out(kept, LINE_KEY, size), LINE_KEY)
 
 
 def ingest_flights(current: DataFrame, legacy: DataFrame, landed_files: DataFrame, size: int = 0) -> DataFrame:

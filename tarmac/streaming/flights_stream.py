@@ -150,7 +150,7 @@ class FlightTable:
         block = F.floor(F.col("line_number") / LINES_PER_BLOCK)
         kept = lines.join(superseded, "delivery_id", "left_anti").withColumn("block", block)
         dealt = L.dealt_out(kept, ["delivery_id", "block"], self.size)
-        return dealt.dropDuplicates([*LINE_KEY, "block"]).select(*TYPED_COLUMNS)
+        return L.without_repeats(dealt, [*LINE_KEY, "block"]).select(*TYPED_COLUMNS)
 
     def drop_superseded(self) -> None:
         """Remove stored lines whose file has a later delivery, which may have brought no lines to merge."""

@@ -88,3 +88,11 @@ def test_lines_of_files_delivered_once_are_not_compared(spark, small_dir):
     for scan in scans:  # the join comes between the scan and the removal of repeated lines
         above = next(line for line in reversed(plan[:scan]) if "Aggregate" in line or "LeftSemi" in line)
         assert "LeftSemi" in above
+
+
+def test_repeated_lines_are_removed_without_an_aggregate_over_their_text(spark):
+    rows = [(i % 5, i % 7, f"text {i % 35}") for i in range(105)]
+    lines = spark.createDataFrame(rows, "delivery_id long, line_number long, Origin string")
+    kept = landing.without_repeats(landing.dealt_out(lines, landing.LINE_KEY, 10), landing.LINE_KEY)
+    assert sorted(map(tuple, kept.collect())) == sorted(set(rows))
+    assert "Aggregate" not in kept._jdf.queryExecution().executedPlan().toString()
