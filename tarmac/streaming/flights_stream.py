@@ -167,8 +167,10 @@ class FlightTable:
         :meth:`drop_superseded` looks for stale lines in the flights, so after a
         stop it finds those whose partials were not replaced yet.
         """
-        # A file's partial results are few; together, they make one file on disk.
-        partials = [(self.partial_path(name), PARTIAL_BUILDERS[name](lines).repartition("source_file")) for name in self.partials]
+        # A file's partial results are few; together, they make one file on disk. The number of tasks is given, as
+        # adaptive execution would let one task write the results of all files, which are small but many.
+        tasks = 3 * self.spark.sparkContext.defaultParallelism
+        partials = [(self.partial_path(name), PARTIAL_BUILDERS[name](lines).repartition(tasks, "source_file")) for name in self.partials]
         return [*partials, (self.flights_path, lines)]
 
     def _emptied_partitions(self, path: str, files: list[str], kept: DataFrame) -> list[str]:

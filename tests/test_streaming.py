@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tarmac.plans import deliveries as D
 from tarmac.plans import profiling
+from tarmac.sources import landing as L
 from tarmac.sources import storage
 from tarmac.streaming import flights_stream as S
 from tests.support import spark_rows
@@ -77,3 +78,9 @@ def test_first_lines_are_written_only_where_they_stay(spark, odd_dir, monkeypatc
     _same_rows(S.load_new_deliveries(spark, odd_dir), D.ingest_yearly_files(spark, odd_dir))
     want = profiling.carrier_delay_means(spark, odd_dir)
     _same_rows(S.stream_carrier_delay_means(spark, odd_dir).select(want.columns), want)
+
+
+def test_partial_results_of_many_files_are_written_by_many_tasks(spark, mid_dir):
+    table = S.FlightTable(spark, tempfile.mkdtemp(prefix="partials-"), L.read_landed_files(spark, mid_dir), S.FlightTable.PARTIALS)
+    *partials, _ = table._tables(L.load_flights(spark, mid_dir))
+    assert all(rows.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism for _, rows in partials)
