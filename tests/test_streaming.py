@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tarmac.plans import deliveries as D
 from tarmac.plans import profiling
-from tarmac.sources import landing as L
 from tarmac.sources import storage
 from tarmac.streaming import flights_stream as S
 from tests.support import spark_rows
@@ -80,7 +79,11 @@ def test_first_lines_are_written_only_where_they_stay(spark, odd_dir, monkeypatc
     _same_rows(S.stream_carrier_delay_means(spark, odd_dir).select(want.columns), want)
 
 
-def test_partial_results_of_many_files_are_written_by_many_tasks(spark, mid_dir):
-    table = S.FlightTable(spark, tempfile.mkdtemp(prefix="partials-"), L.read_landed_files(spark, mid_dir), S.FlightTable.PARTIALS)
-    *partials, _ = table._tables(L.load_flights(spark, mid_dir))
+def test_partial_results_of_many_files_are_written_by_many_tasks(spark):
+    lines = spark.range(400).selectExpr(
+        "id AS delivery_id", "concat('file ', id) AS source_file", "2000 AS Year", "1 AS Month", "1 AS DayofMonth",
+        "'AA' AS UniqueCarrier", "'JFK' AS Origin", "0 AS Cancelled", "5 AS ArrDelay",
+    )
+    table = S.FlightTable(spark, tempfile.mkdtemp(prefix="partials-"), lines, S.FlightTable.PARTIALS)
+    *partials, _ = table._tables(lines)
     assert all(rows.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism for _, rows in partials)
