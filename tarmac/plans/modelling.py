@@ -492,43 +492,39 @@ def compare_feature_sets(spark: SparkSession, data_dir: str, folds: int = 10, se
     Variants: final, no_onehot (slots 0-4), with_speed (plus planned speed,
     rows without it dropped), scaled (min-max) and pca (5 component scores).
     The fold of a row is fixed once on the final rows; with_speed keeps each
-    remaining row's fold.
+    remaining row's fold. One pass over a variant's rows serves the fits of all
+    its folds.
     """
-    flights = load_flights(spark, data_dir)
-    enc = presets.build(flights, presets.FINAL)
-    base = _with_folds(enc, folds, seed).persist(StorageLevel.MEMORY_AND_DISK)
-    n_slots = len(enc.slot_names())
-    results = []
+    numeric, categorical = presets.FINAL.numeric, presets.FINAL.categorical
+    with_duration = presets.with_spec(presets.FINAL, numeric=(*numeric, "CRSElapsedTime"))
+    rows = presets.clean_rows(load_flights(spark, data_dir), with_duration).rows.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def by_fold(df, names, categories=categorical):
+        return moments.moments_by(df, names, categories, ["fold"])
+
+    def of_vector(df, column):
+        """The rows with the entries of an array column in place of the numeric fields."""
+        return df.withColumns({name: F.col(column)[i] for i, name in enumerate(numeric)})
+
     try:
-        variants = {}
-        variants["final"] = (base, n_slots)
-        no_onehot = selection.vector_slice(base, list(range(NUMERIC_SLOTS)), output="__v") \
-            .select(*KEY, "label", "fold", F.col("__v").alias("features"))
-        variants["no_onehot"] = (no_onehot, NUMERIC_SLOTS)
-        speed = flights.select(*KEY, speed_expr().alias("__speed"))
-        with_speed = base.join(speed, KEY).where(F.col("__speed").isNotNull())
-        with_speed = VectorAssembler(inputCols=["features", "__speed"], outputCol="__v").transform(with_speed) \
-            .select(*KEY, "label", "fold", F.col("__v").alias("features"))
-        variants["with_speed"] = (with_speed, n_slots + 1)
-        _, scaled = selection.min_max_scale(base)
-        variants["scaled"] = (scaled.select(*KEY, "label", "fold", F.col("scaled").alias("features")), n_slots)
-        loadings, _ = selection.principal_components(
-            selection.vector_slice(base, list(range(NUMERIC_SLOTS)), output="numeric"), NUMERIC_SLOTS, "numeric"
-        )
-        pca = selection.project(selection.vector_slice(base, list(range(NUMERIC_SLOTS)), output="numeric"),
-                                loadings, features="numeric", output="__s")
-        pca = pca.select(*KEY, "label", "fold", array_to_vector("__s").alias("features"))
-        variants["pca"] = (pca, NUMERIC_SLOTS)
-        for name, (df, width) in variants.items():
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                n_rows = df.count()
-                results.append((name, int(n_rows), int(width), _cv_linear_fixed(df, folds)))
-            finally:
-                if df is not base:  # which the other variants are made from
-                    df.unpersist()
+        base = tuning.assign_folds(rows, KEY, folds, seed)
+        final = by_fold(base, numeric)
+        variants = {"final": final, "no_onehot": {fold: m.of_sources(numeric) for fold, m in final.items()}}
+        speed = base.withColumn("speed", speed_expr()).where(F.col("speed").isNotNull())
+        variants["with_speed"] = by_fold(speed, (*numeric, "speed"))
+        vectors = VectorAssembler(inputCols=list(numeric), outputCol="numeric").transform(base)
+        _, scaled = selection.min_max_scale(vectors, features="numeric")  # one-hot slots are 0 to 1 already
+        variants["scaled"] = by_fold(of_vector(scaled.withColumn("scaled", vector_to_array("scaled")), "scaled"), numeric)
+        loadings, _ = selection.principal_components(vectors, NUMERIC_SLOTS, "numeric")
+        variants["pca"] = by_fold(of_vector(selection.project(vectors, loadings, features="numeric"), "scores"), numeric, ())
     finally:
-        base.unpersist()
+        rows.unpersist()
+    n_slots = len(moments.total(final.values()).slots)
+    widths = {"final": n_slots, "no_onehot": NUMERIC_SLOTS, "with_speed": n_slots + 1, "scaled": n_slots, "pca": NUMERIC_SLOTS}
+    results = [
+        (name, moments.total(parts.values()).n, widths[name], moments.cross_validated_rmse(parts, [(0.1, 0.0)])[0])
+        for name, parts in variants.items()
+    ]
     return spark.createDataFrame(results, "variant string, n_rows bigint, n_slots int, cv_rmse double")
 
 

@@ -289,3 +289,16 @@ def test_chi_square_tests_read_the_rows_once(spark, tmp_path):
     tests = selection.chi_square_tests(spark.read.parquet(str(tmp_path / "rows")), 2)
     assert tests.count() == 2
     assert not [f for f in tests.inputFiles() if str(tmp_path) in f]
+
+
+def test_feature_sets_are_compared_without_a_fit_for_each_fold(spark, monkeypatch):
+    flights = spark.range(200).selectExpr(
+        "id AS delivery_id", "id AS line_number", "0 AS Cancelled", "2000 + id % 2 AS Year", "1 + id % 3 AS Month",
+        "600 + id % 50 AS DepTime", "1200 + id % 40 AS CRSArrTime", "concat('C', id % 4) AS UniqueCarrier",
+        "id % 17 AS ArrDelay", "id % 13 AS DepDelay", "100 + id % 19 AS Distance", "id % 11 AS TaxiOut",
+        "if(id < 20, NULL, 60 + id % 23) AS CRSElapsedTime",
+    )
+    monkeypatch.setattr(M, "load_flights", lambda *_: flights)
+    monkeypatch.delattr(tuning, "cross_validate")
+    found = {r.variant: (r.n_rows, r.n_slots) for r in M.compare_feature_sets(spark, "", folds=2).collect()}
+    assert found == {"final": (200, 14), "no_onehot": (200, 5), "with_speed": (180, 15), "scaled": (200, 14), "pca": (200, 5)}
