@@ -142,13 +142,14 @@ def rank_by_p_value(tests: DataFrame) -> DataFrame:
 
 def slice_slots(df: DataFrame, slots, features: str = "features", output: str = "features") -> DataFrame:
     """Keep the given slots of ``features`` in the given order (possibly none)."""
-    arr = vector_to_array(F.col(features))
-    picked = F.array(*[arr[int(s)] for s in slots]) if slots else F.array().cast("array<double>")
-    return df.withColumn(output, picked)
+    if not slots:
+        return df.withColumn(output, F.array().cast("array<double>"))
+    picked = vector_slice(df, slots, features, "__picked")
+    return picked.withColumn(output, vector_to_array("__picked")).drop("__picked")
 
 
 def vector_slice(df: DataFrame, slots, features: str = "features", output: str = "selected") -> DataFrame:
-    """The given slots as an ML vector column (ascending slot order required by MLlib)."""
+    """The given slots as an ML vector column, in the given order."""
     return VectorSlicer(inputCol=features, outputCol=output, indices=[int(s) for s in slots]).transform(df)
 
 

@@ -302,3 +302,8 @@ def test_feature_sets_are_compared_without_a_fit_for_each_fold(spark, monkeypatc
     monkeypatch.delattr(tuning, "cross_validate")
     found = {r.variant: (r.n_rows, r.n_slots) for r in M.compare_feature_sets(spark, "", folds=2).collect()}
     assert found == {"final": (200, 14), "no_onehot": (200, 5), "with_speed": (180, 15), "scaled": (200, 14), "pca": (200, 5)}
+
+
+def test_training_sets_with_chosen_slots_parse_the_landed_lines_once(spark, small_dir):
+    for job in (M.airport_top25_training_set, M.chi_square_selected_training_set, M.prepare_airport_training_set):
+        assert not [f for f in job(spark, small_dir).inputFiles() if "flight_records" in f]
