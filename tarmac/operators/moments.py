@@ -46,7 +46,10 @@ class Moments:
 
     def of_sources(self, sources) -> Moments:
         """The same rows with the slots of these sources only."""
-        kept = [i for i, (source, _) in enumerate(self.slots) if source in sources]
+        return self.of_slots([i for i, (source, _) in enumerate(self.slots) if source in sources])
+
+    def of_slots(self, kept: list[int]) -> Moments:
+        """The same rows with the slots of these numbers only."""
         at = [*kept, len(self.slots), len(self.slots) + 1]
         return Moments([self.slots[i] for i in kept], self.sums[np.ix_(at, at)])
 
@@ -101,12 +104,18 @@ def load_model(spark: SparkSession, folder: str) -> LinearModel:
     return LinearModel([(r.source, r.category) for r in rows[1:]], np.array([r.weight for r in rows[1:]]), rows[0].weight)
 
 
-def moments_by(rows: DataFrame, numeric, categorical, by=(), label: str = "label") -> dict[tuple, Moments]:
+def moments_by(
+    rows: DataFrame, numeric, categorical, by=(), label: str = "label", combine: bool = True
+) -> dict[tuple, Moments]:
     """Moments of the ``rows`` for each combination of the ``by`` columns.
 
     Slots are the numeric columns, then one per category of each categorical
     one, by falling frequency and then by text, as one-hot encoding has them.
     Numeric columns, label and categories must not be null.
+
+    With ``combine``, rows are first aggregated by all their categories together.
+    Turn it off where that leaves nearly as many combinations as rows; then two
+    passes aggregate the rows by each category and count them by each pair.
     """
     by, numeric, categorical = list(by), list(numeric), list(categorical)
     values = [*numeric, label]
@@ -116,13 +125,22 @@ def moments_by(rows: DataFrame, numeric, categorical, by=(), label: str = "label
     groups += [F.col(c).cast("string").alias(f"category{i}") for i, c in enumerate(categorical)]
     sums = [F.sum(as_double[v]).alias(f"sum{i}") for i, v in enumerate(values)]
     sums += [F.sum(as_double[a] * as_double[b]).alias(f"product{i}") for i, (a, b) in enumerate(products)]
-    cells = rows.groupBy(*groups).agg(F.count("*").cast("double").alias("n"), *sums)
+    sums = [F.count("*").cast("double").alias("n"), *sums]
 
     names = [f"category{i}" for i in range(len(categorical))]
     keys = [f"by{i}" for i in range(len(by))]
     sets = [[*keys, *some] for k in range(3) for some in combinations(names, k)]
-    totals = [F.sum(c).alias(c) for c in cells.columns if c not in (*keys, *names)]
-    found = cells.groupingSets(sets, *keys, *names).agg(*totals, F.grouping_id().alias("left_out")).collect()
+    left_out = F.grouping_id().alias("left_out")
+    if combine:
+        cells = rows.groupBy(*groups).agg(*sums)
+        totals = [F.sum(c).alias(c) for c in cells.columns if c not in (*keys, *names)]
+        found = cells.groupingSets(sets, *keys, *names).agg(*totals, left_out).collect()
+    else:
+        lines = rows.select(*groups, *values)
+        pairs = [s for s in sets if len(s) == len(keys) + 2]
+        found = lines.groupingSets([s for s in sets if s not in pairs], *keys, *names).agg(*sums, left_out).collect()
+        if pairs:
+            found += lines.groupingSets(pairs, *keys, *names).agg(sums[0], left_out).collect()
 
     width, singles = len(names), {}
     for r in found:
@@ -138,7 +156,7 @@ def moments_by(rows: DataFrame, numeric, categorical, by=(), label: str = "label
     of_value = [*range(len(numeric)), size - 1]
     result: dict[tuple, Moments] = {}
     for r in found:
-        if r.n is None:
+        if not r.n:
             continue  # no rows at all
         group = tuple(r[k] for k in keys)
         s = result.setdefault(group, Moments(slots, np.zeros((size, size)))).sums

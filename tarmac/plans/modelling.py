@@ -14,7 +14,7 @@ search and released afterwards; folds and splits come from key hashes
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -483,13 +483,6 @@ def compare_delay_models(spark: SparkSession, data_dir: str, folds: int = 10, se
     return rank_report(spark, compare_models(_with_folds(enc, folds, seed), folds, seed=seed))
 
 
-def _cv_linear_fixed(train: DataFrame, folds: int, reg: float = 0.1, l1_ratio: float = 0.0,
-                     features: str = "features") -> float:
-    est = models.linear(reg, l1_ratio, features=features)
-    grid = tuning.grid_of(est, regParam=(float(reg),))
-    return tuning.cross_validate(train, est, grid, folds, standardised_reg=True).cv_rmse[0]
-
-
 def compare_feature_sets(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = 42) -> DataFrame:
     """Cross-validated RMSE of the ridge model (reg 0.1) on five feature sets over shared folds.
 
@@ -535,18 +528,15 @@ def compare_feature_sets(spark: SparkSession, data_dir: str, folds: int = 10, se
 def airport_top25_delay_model(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = 42,
                               k: int = 25) -> DataFrame:
     """Cross-validated ridge RMSE on all airport-preset slots versus the k chi-square-ranked ones."""
-    enc = _encoded(spark, data_dir, presets.AIRPORTS)
+    spec = presets.AIRPORTS
+    enc = _stored(spark, data_dir, spec)
     slots = _top_slot_list(enc, k)
-    base = _with_folds(enc, folds, seed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n_rows = base.count()
-        all_rmse = _cv_linear_fixed(base, folds)
-        top = selection.slice_slots(base, slots, output="__a").select(
-            *KEY, "label", "fold", array_to_vector("__a").alias("features")
-        )
-        top_rmse = _cv_linear_fixed(top, folds) if slots else None
-    finally:
-        base.unpersist()
+    rows = tuning.assign_folds(enc.prepared.rows, KEY, folds, seed)
+    by_fold = moments.moments_by(rows, spec.numeric, spec.categorical, ["fold"], combine=False)  # most routes are rare
+    n_rows = moments.total(by_fold.values()).n
+    all_rmse, = moments.cross_validated_rmse(by_fold, [(0.1, 0.0)])
+    top = {fold: m.of_slots(slots) for fold, m in by_fold.items()}
+    top_rmse = moments.cross_validated_rmse(top, [(0.1, 0.0)])[0] if slots else None
     rows = [("all_slots", int(n_rows), len(enc.slot_names()), all_rmse),
             ("top25", int(n_rows), len(slots), top_rmse)]
     return spark.createDataFrame(rows, "variant string, n_rows bigint, n_slots int, cv_rmse double")

@@ -6,7 +6,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
-from tarmac.operators import encoding, models, selection, tuning
+from tarmac.operators import encoding, models, moments, selection, tuning
 from tarmac.plans import modelling as M
 from tarmac.plans import presets
 from tests.support import assert_same, duck
@@ -307,3 +307,18 @@ def test_feature_sets_are_compared_without_a_fit_for_each_fold(spark, monkeypatc
 def test_training_sets_with_chosen_slots_parse_the_landed_lines_once(spark, small_dir):
     for job in (M.airport_top25_training_set, M.chi_square_selected_training_set, M.prepare_airport_training_set):
         assert not [f for f in job(spark, small_dir).inputFiles() if "flight_records" in f]
+
+
+def _small_flights(spark):
+    columns = "fold int, x double, y double, origin string, dest string, label int"
+    rows = [(i % 3, float(i * 7 % 11), float(i * i % 13), "AB"[i % 2], "ABC"[i * i % 5 % 3], i * 5 % 17) for i in range(60)]
+    return spark.createDataFrame(rows, columns)
+
+
+def test_moments_of_many_combinations_equal_those_of_few(spark):
+    args = _small_flights(spark), ["x", "y"], ["origin", "dest"], ["fold"]
+    few, many = moments.moments_by(*args), moments.moments_by(*args, combine=False)
+    assert few.keys() == many.keys() and len(few) == 3
+    for fold in few:
+        assert few[fold].slots == many[fold].slots
+        np.testing.assert_allclose(few[fold].sums, many[fold].sums)
