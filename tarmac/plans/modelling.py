@@ -290,12 +290,8 @@ def cv_fold_assignment(spark: SparkSession, data_dir: str, folds: int = 10, seed
     return tuning.assign_folds(rows, KEY, folds, seed).select(*KEY, "fold")
 
 
-def _linear_grid(est, regs=LINEAR_GRID["reg"], l1s=LINEAR_GRID["l1_ratio"], intercepts=None):
-    values = {"regParam": regs}
-    if intercepts is not None:
-        values["fitIntercept"] = intercepts
-    values["elasticNetParam"] = l1s
-    return tuning.grid_of(est, **values)
+def _linear_grid(est):
+    return tuning.grid_of(est, regParam=LINEAR_GRID["reg"], elasticNetParam=LINEAR_GRID["l1_ratio"])
 
 
 def _grid_value(pm: dict, name: str):
@@ -569,7 +565,8 @@ def holdout_study(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFra
     train_rows = parts.where(F.col("part") == "train").drop("part")
     enc = presets.encode(presets.Prepared(prepared.spec, parts, prepared.numeric), fit_rows=train_rows,
                          handle_invalid="keep")
-    rows = enc.rows.select(*KEY, "features", "label", "part").persist(StorageLevel.MEMORY_AND_DISK)
+    fields = [*prepared.numeric, *prepared.spec.categorical]
+    rows = enc.rows.select(*KEY, "features", "label", "part", *fields).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = rows.where(F.col("part") == "train").drop("part")
         test = rows.where(F.col("part") == "test").drop("part")
@@ -579,16 +576,14 @@ def holdout_study(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFra
         results = []
         # linear on the selected slots, 3-fold search over reg x intercept x l1_ratio
         if slots:
-            sel_train = tuning.assign_folds(selection.vector_slice(train, sorted(slots), output="sel")
-                                            .select(*KEY, "label", F.col("sel").alias("features")), KEY, 3, seed)
-            est = models.linear()
-            grid = _linear_grid(est, intercepts=(False, True))
-            keys = [(_grid_value(g, "regParam"), _grid_value(g, "fitIntercept"), _grid_value(g, "elasticNetParam"))
-                    for g in grid]
-            res = tuning.cross_validate(sel_train, est, grid, 3, order_keys=keys, standardised_reg=True)
-            sel_test = selection.vector_slice(test, sorted(slots), output="sel") \
-                .select(*KEY, "label", F.col("sel").alias("features"))
-            results.append(("linear", res.best_model.transform(sel_test)))
+            by_fold = moments.moments_by(tuning.assign_folds(train, KEY, 3, seed), prepared.numeric,
+                                         prepared.spec.categorical, ["fold"])
+            by_fold = {fold: m.of_slots(sorted(slots)) for fold, m in by_fold.items()}
+            grid = [(reg, l1_ratio, intercept) for reg in LINEAR_GRID["reg"] for intercept in (False, True)
+                    for l1_ratio in LINEAR_GRID["l1_ratio"]]
+            best = tuning.pick_best(moments.cross_validated_rmse(by_fold, grid), range(len(grid)))
+            linear = moments.fit_linear(moments.total(by_fold.values()), *grid[best])
+            results.append(("linear", test.withColumn("prediction", linear.prediction())))
         else:  # no slot passes: the model is its intercept
             mean = float(train.agg(F.avg("label")).first()[0] or 0.0)
             results.append(("linear", test.withColumn("prediction", F.lit(mean))))

@@ -322,3 +322,18 @@ def test_moments_of_many_combinations_equal_those_of_few(spark):
     for fold in few:
         assert few[fold].slots == many[fold].slots
         np.testing.assert_allclose(few[fold].sums, many[fold].sums)
+
+
+def test_ridge_without_intercept_matches_the_closed_form(spark):
+    df = _small_flights(spark)
+    got = moments.fit_linear(moments.total(moments.moments_by(df, ["x", "y"], []).values()), 0.3, 0.0, False)
+    data = np.array([[r.x, r.y, r.label] for r in df.collect()])
+    scaled = data / data.std(0)
+    x, y = scaled[:, :2], scaled[:, 2]
+    want = np.linalg.solve(x.T @ x / len(x) + 0.3 / data[:, 2].var() * np.eye(2), x.T @ y / len(x))
+    np.testing.assert_allclose(got.weights, want * data[:, 2].std() / data[:, :2].std(0))
+    assert got.intercept == 0
+    lasso = moments.fit_linear(moments.total(moments.moments_by(df, ["x", "y"], []).values()), 0.3, 1.0, False)
+    v = lasso.weights * data[:, :2].std(0) / data[:, 2].std()
+    pull = x.T @ (y - x @ v) / len(x)
+    np.testing.assert_allclose(pull[v != 0], 0.3 / data[:, 2].var() * np.sign(v[v != 0]))
