feature_mutual_information: count the rows once

Symptom: the query shuffled several times more bytes than the flight lines hold.
Evidence: each of four uses of the joint counts unpivoted and counted all rows anew, as its join pushed another null filter into them; each wrote 106 MB.
Fix: windows over the joint counts give the totals of each value and label, so the counts are made once; only the row count per feature, one row each, is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1493 -> 569 s, shuffle 4.76 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 7275 -> 2848 s, shuffle 28.91 -> 13.84 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.14 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 472 -> 472 MB; with hot keys, at 1 GB of input CPU 1276 -> 650 s, shuffle 4.77 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -195,8 +195,9 @@ def dependency_check(df: DataFrame, key: str, determined) -> DataFrame:
 def mutual_information(df: DataFrame, features, label: str = "label") -> DataFrame:
     """(feature, mi, rank): empirical mutual information of each discrete feature with the label, in nats.
 
-    Features are unpivoted to (feature, value, label) and counted; marginals
-    come from the joint counts, so no pass over the rows is repeated.
+    Features are unpivoted to (feature, value, label) and counted once; all else
+    comes from these counts. A window holds one count for each label that occurs
+    with a value, or each value that occurs with a label, however many rows there are.
     """
     stacked = df.select(
         F.col(label).alias("__y"),
@@ -205,10 +206,11 @@ def mutual_information(df: DataFrame, features, label: str = "label") -> DataFra
         ])).alias("kv"),
     ).select("kv.feature", "kv.x", "__y")
     joint = stacked.groupBy("feature", "x", "__y").agg(F.count(F.lit(1)).alias("c"))
-    px = joint.groupBy("feature", "x").agg(F.sum("c").alias("cx"))
-    py = joint.groupBy("feature", "__y").agg(F.sum("c").alias("cy"))
-    n = joint.groupBy("feature").agg(F.sum("c").alias("n"))
-    j = joint.join(px, ["feature", "x"]).join(py, ["feature", "__y"]).join(n, "feature")
+    marginals = joint.withColumn("cx", F.sum("c").over(Window.partitionBy("feature", "x"))).withColumn(
+        "cy", F.sum("c").over(Window.partitionBy("feature", "__y"))
+    )
+    n = joint.groupBy("feature").agg(F.sum("c").alias("n"))  # one row per feature, so it is broadcast
+    j = marginals.where(F.col("x").isNotNull() & F.col("__y").isNotNull()).join(F.broadcast(n), "feature")
     c, cx, cy, n = (F.col(x).cast("double") for x in ("c", "cx", "cy", "n"))
     term = (c / n) * F.log(c * n / (cx * cy))
     mi = j.groupBy("feature").agg(F.sum(term).alias("mi"))

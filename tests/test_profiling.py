@@ -1,5 +1,9 @@
+from collections import Counter
+from math import log
+
 import pytest
 
+from tarmac.operators import stats
 from tarmac.plans import profiling as P
 from tests.support import assert_same
 
@@ -28,3 +32,33 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_tables(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
+
+
+def final_plan(df):
+    """The plan that ran, without the parts that it reused."""
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_mutual_information_counts_missing_values_in_the_totals_only(spark):
+    rows = [(1, "a", 1, 7, 7), (1, "a", 2, 7, 7), (2, "b", None, 7, 7), (2, None, 2, 7, 7), (None, "a", 1, 7, 7),
+            (1, "a", 1, 7, 7), (3, "b", 2, 7, 7), (3, "b", 2, 7, 7)]
+    names = ["text", "number", "constant", "other_constant"]
+    df = spark.createDataFrame(rows, "label int, text string, number int, constant int, other_constant int")
+
+    def expected(i):
+        both, x, y = Counter((r[i], r[0]) for r in rows), Counter(r[i] for r in rows), Counter(r[0] for r in rows)
+        return sum(
+            c / len(rows) * log(c * len(rows) / (x[a] * y[b])) for (a, b), c in both.items() if None not in (a, b)
+        )
+
+    got = {r.feature: r for r in stats.mutual_information(df, names).collect()}
+    assert {f: r.mi for f, r in got.items()} == pytest.approx({f: expected(i) for i, f in enumerate(names, 1)})
+    assert got["constant"].mi == got["other_constant"].mi == 0
+    assert got["constant"].rank == got["other_constant"].rank
+
+
+def test_mutual_information_counts_the_rows_once(spark):
+    df = spark.range(1000).selectExpr("id % 7 as label", "id % 5 as a", "id % 3 as b")
+    mi = stats.mutual_information(df, ["a", "b"])
+    assert len(mi.collect()) == 2
+    assert final_plan(mi).count("Generate explode") == 1
