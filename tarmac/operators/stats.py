column_profile: read the flights once

Symptom: the query read twice as many shuffled bytes as it wrote.
Evidence: nulls, ranges and means took one pass over all shuffled lines and distinct values another, each reading 369 MB.
Fix: both now come from counts of each column's values, made in one pass; only the means, ranges and spreads, one row per column, are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1308 -> 983 s, shuffle 3.77 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 30 -> 38 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 7041 -> 4807 s, shuffle 22.93 -> 23.03 GB, spill 18.44 -> 18.12 GB, read 5.44 -> 5.44 GB, longest task 68 -> 71 s, peak JVM execution memory of a task 908 -> 941 MB; with hot keys, at 1 GB of input CPU 1321 -> 956 s, shuffle 3.75 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 35 -> 39 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tarmac.functions.clock import calendar_date, clock_minutes
 
 
-def _unpivot_structs(one_row: DataFrame, structs) -> DataFrame:
-    return one_row.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+def _unpivot_structs(df: DataFrame, structs) -> DataFrame:
+    return df.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
 def null_counts(df: DataFrame, cols) -> DataFrame:
@@ -53,20 +53,46 @@ def null_counts_by_scope(df: DataFrame, cols, scope_col: str, all_label: str = "
     return out.withColumn("all_null", F.col("n_null") == F.col("n_rows"))
 
 
-def distinct_counts(df: DataFrame, cols) -> DataFrame:
-    """(field, n_distinct): exact distinct non-null values per column.
+def value_counts(df: DataFrame, cols) -> DataFrame:
+    """(field, value, n): each column's values as text, null included, and how many rows hold them.
 
-    Columns are unpivoted to (field, value) and de-duplicated with a
-    partial aggregate before the shuffle, then counted per field.
+    Columns are unpivoted to (field, value) and counted with a partial
+    aggregate before the shuffle.
     """
-    stacked = df.select(F.explode(F.array(*[
+    stacked = _unpivot_structs(df, [
         F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value")) for c in cols
-    ])).alias("kv")).select("kv.*").where(F.col("value").isNotNull())
-    distinct = stacked.distinct()
-    counts = distinct.groupBy("field").agg(F.count(F.lit(1)).alias("n_distinct"))
+    ])
+    return stacked.groupBy("field", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def distinct_counts(df: DataFrame, cols) -> DataFrame:
+    """(field, n_distinct, n_null): exact distinct non-null values and null rows per column."""
+    counts = value_counts(df, cols).groupBy("field").agg(
+        F.count("value").alias("n_distinct"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_null")
+    )
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "field string")
     return names.join(counts, "field", "left").select(
-        "field", F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint").alias("n_distinct")
+        "field", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_distinct", "n_null")]
+    )
+
+
+def value_ranges(df: DataFrame, cols) -> DataFrame:
+    """(field, min, max, mean, stddev) of each column, from its value counts; no row for a table without rows.
+
+    Numbers are compared as such, all else as text. Mean and sample stddev are
+    of numbers; the mean comes first, as differences from it keep all digits.
+    """
+    value, n, number = F.col("value"), F.col("n"), F.col("number")
+    not_text = [c for c, t in df.dtypes if c in cols and t != "string"]
+    counts = value_counts(df, cols).withColumn("number", F.when(F.col("field").isin(not_text), value).try_cast("double"))
+    n_numbers = F.sum(F.when(number.isNotNull(), n))
+    means = counts.groupBy("field").agg((F.sum(n * number) / n_numbers).alias("mean"))
+    variance = F.sum(n * (number - F.col("mean")) ** 2) / (n_numbers - 1)
+    item = F.when(value.isNotNull(), F.struct(number, value))
+    # The means are one row per column, so they are broadcast.
+    return counts.join(F.broadcast(means), "field").groupBy("field", "mean").agg(
+        F.min(item)["value"].alias("min"), F.max(item)["value"].alias("max"),
+        F.when(n_numbers > 1, F.sqrt(variance)).alias("stddev"),
     )
 
 
@@ -74,12 +100,20 @@ def profile(df: DataFrame, cols, exact: bool = True, rsd: float = 0.01) -> DataF
     """Per column: type, nulls, distinct values, min and max as text, mean and sample stddev.
 
     ``type`` is ``int`` or ``string``; mean and stddev are for numeric columns
-    only. With ``exact=False`` the distinct count is a HyperLogLog++ estimate
-    (``approx_count_distinct`` with relative standard deviation ``rsd``) taken
-    in the same pass, named ``n_distinct_approx``.
+    only. All of it comes from the columns' value counts, which take one pass.
+    With ``exact=False`` the distinct count is a HyperLogLog++ estimate
+    (``approx_count_distinct`` with relative standard deviation ``rsd``), named
+    ``n_distinct_approx``, and the pass keeps no values.
     """
     types = dict(df.dtypes)
     numeric = {c for c in cols if types[c] in ("int", "bigint", "double", "smallint", "tinyint")}
+    if exact:
+        is_numeric = F.col("field").isin(numeric)
+        ranges = F.broadcast(value_ranges(df, cols))  # one row per column
+        return distinct_counts(df, cols).join(ranges, "field", "left").select(
+            "field", F.when(is_numeric, "int").otherwise("string").alias("type"), "n_null", "n_distinct", "min", "max",
+            F.when(is_numeric, F.col("mean")).alias("mean"), F.when(is_numeric, F.col("stddev")).alias("stddev"),
+        )
     aggs = []
     for c in cols:
         col = F.col(c)
@@ -89,29 +123,20 @@ def profile(df: DataFrame, cols, exact: bool = True, rsd: float = 0.01) -> DataF
             F.max(col).cast("string").alias(f"{c}__max"),
             (F.avg(col) if c in numeric else F.lit(None).cast("double")).alias(f"{c}__mean"),
             (F.stddev_samp(col) if c in numeric else F.lit(None).cast("double")).alias(f"{c}__sd"),
+            F.approx_count_distinct(col, rsd).alias(f"{c}__nd"),
         ]
-        if not exact:
-            aggs.append(F.approx_count_distinct(col, rsd).alias(f"{c}__nd"))
     one = df.agg(*aggs)
-    dname = "n_distinct" if exact else "n_distinct_approx"
-    structs = []
-    for c in cols:
-        fields = [
+    return _unpivot_structs(one, [
+        F.struct(
             F.lit(c).alias("field"),
             F.lit("int" if c in numeric else "string").alias("type"),
             F.col(f"{c}__null").cast("bigint").alias("n_null"),
-        ]
-        if not exact:
-            fields.append(F.col(f"{c}__nd").cast("bigint").alias(dname))
-        fields += [
+            F.col(f"{c}__nd").cast("bigint").alias("n_distinct_approx"),
             F.col(f"{c}__min").alias("min"), F.col(f"{c}__max").alias("max"),
             F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__sd").alias("stddev"),
-        ]
-        structs.append(F.struct(*fields))
-    out = _unpivot_structs(one, structs)
-    if exact:
-        out = out.join(distinct_counts(df, cols), "field")
-    return out.select("field", "type", "n_null", dname, "min", "max", "mean", "stddev")
+        )
+        for c in cols
+    ])
 
 
 def correlations(df: DataFrame, cols) -> DataFrame:

@@ -2,6 +2,7 @@ from collections import Counter
 from math import log
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.operators import stats
 from tarmac.plans import profiling as P
@@ -62,3 +63,38 @@ def test_mutual_information_counts_the_rows_once(spark):
     mi = stats.mutual_information(df, ["a", "b"])
     assert len(mi.collect()) == 2
     assert final_plan(mi).count("Generate explode") == 1
+
+
+PROFILED = "a int, whole bigint, real double, price decimal(9,2), day date, text string, same int, none int"
+
+
+@pytest.mark.parametrize("n", [0, 1, 6])
+def test_profile_equals_the_aggregates_of_each_column(spark, n):
+    rows = [
+        (9, 5, 1.5, 9.5, "2024-01-31", "9", 2005, None), (10, -7, -0.25, 10.25, "2023-12-01", "10", 2005, None),
+        (10, None, 1e12, None, None, "", 2005, None), (None, -7, None, 9.5, "2024-01-31", None, 2005, None),
+        (-100, 12, 3.0, -1.0, "1999-05-05", "é", 2005, None), (9, 5, 1.5, 9.5, "2024-01-31", "9", 2005, None),
+    ][:n]
+    text = spark.createDataFrame(rows, "a int, b int, c double, d double, e string, f string, g int, h int")
+    df = text.select(*[
+        F.col(c).cast(t).alias(name)
+        for c, (name, t) in zip(text.columns, (field.split() for field in PROFILED.split(", ")))
+    ])
+    got = {r.field: r for r in stats.profile(df, df.columns).collect()}
+    assert set(got) == set(df.columns)
+    for name, dtype in df.dtypes:
+        c, number = F.col(name), dtype in ("int", "bigint", "double")
+        want = df.agg(
+            F.count_if(c.isNull()), F.count_distinct(c), F.min(c).cast("string"), F.max(c).cast("string"),
+            F.avg(c) if number else F.lit(None), F.stddev_samp(c) if number else F.lit(None),
+        ).first()
+        r = got[name]
+        assert (r.type, r.n_null, r.n_distinct, r.min, r.max) == ("int" if number else "string", *want[:4])
+        assert [r["mean"], r["stddev"]] == [None if x is None else pytest.approx(x, rel=1e-12) for x in want[4:]]
+
+
+def test_profile_reads_the_rows_once(spark):
+    df = spark.range(1000).selectExpr("id % 7 as a", "cast(id % 5 as string) as b").repartition(3, "a")
+    profile = stats.profile(df, df.columns)
+    assert len(profile.collect()) == 2
+    assert final_plan(profile).count("REPARTITION_BY_NUM") == 1
